@@ -17,6 +17,31 @@ from wrenchworks.plans import queries as q
 from wrenchworks.plans import reports as r
 from wrenchworks.sources.tables import Workshop, load_workshop
 
+# Jobs that write snapshots, re-exported so every job is reachable from here.
+from wrenchworks.plans.ingest import (
+    ingest_customers,
+    ingest_employees,
+    ingest_part_usage,
+    ingest_payments,
+    ingest_service_records,
+    ingest_spare_parts,
+    ingest_vehicles,
+    load_workshop_tables,
+    validate_workshop_tables,
+)
+from wrenchworks.plans.maintenance import (
+    apply_pay_changes,
+    apply_stock_changes,
+    check_domains,
+    check_foreign_keys,
+    check_not_null,
+    check_unique,
+    delete_vehicles_set_null,
+    publish_reports,
+    rebuild_workshop_snapshot,
+    renumber_vehicle_keys,
+)
+
 # Date the "serviced before" question is pinned to for reproducible runs;
 # pass ``as_of=None`` for today.
 PINNED_AS_OF = dt.date(2022, 1, 1)

@@ -109,6 +109,25 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def finished_attempt(spark: SparkSession, path: str) -> str | None:
+    """The first ``path/attempt=*`` folder holding a ``_SUCCESS`` marker, if any."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    if not found:
+        return None
+    return sorted(str(s.getPath().getParent().toString()) for s in found)[0]
+
+
 def register_table(spark: SparkSession, database: str, name: str, path: str) -> None:
     """Point ``database.name`` in the catalog at the snapshot at ``path``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
