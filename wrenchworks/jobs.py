@@ -41,6 +41,11 @@ from wrenchworks.plans.maintenance import (
     rebuild_workshop_snapshot,
     renumber_vehicle_keys,
 )
+from wrenchworks.streaming.jobs import (
+    stream_invoice_totals,
+    stream_last_service,
+    stream_part_usage_stock,
+)
 
 # Date the "serviced before" question is pinned to for reproducible runs;
 # pass ``as_of=None`` for today.
