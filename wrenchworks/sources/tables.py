@@ -117,6 +117,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder (a table written as part files) rather than one file."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def finished_attempt(spark: SparkSession, path: str) -> str | None:
     """The first ``path/attempt=*`` folder holding a ``_SUCCESS`` marker, if any."""
     jvm = spark.sparkContext._jvm

@@ -26,21 +26,28 @@ from wrenchworks.functions.columns import invoice_total, stock_value
 from wrenchworks.operators.stock import consume_stock
 from wrenchworks.schema import PART_USAGE, PAYMENTS, SERVICE_RECORDS
 from wrenchworks.session import new_run_dir
-from wrenchworks.sources.tables import read_table
+from wrenchworks.sources.tables import is_dir, path_exists, read_table, table_path
 from wrenchworks.streaming.deltas import read_all, read_latest, write_delta
 
 
 def table_stream(spark: SparkSession, source: str, name: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """Stream the files of one table.
 
-    ``source`` is either a base folder holding ``<name>.parquet`` or a folder
-    of Parquet files that arrive over time.
+    ``source`` is a base folder holding ``<name>.parquet`` (one file, or a
+    folder of part files), or else a folder whose Parquet files all belong to
+    the table and arrive over time.
     """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if source.rstrip("/").endswith(".parquet"):
+    source = source.rstrip("/")
+    if source.endswith(".parquet"):
         return reader.parquet(source)
+    named = table_path(source, name)
+    if not path_exists(spark, named):
+        return reader.option("pathGlobFilter", "*.parquet").parquet(source)
+    if is_dir(spark, named):
+        return reader.parquet(named)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source)
 
 
