@@ -14,7 +14,7 @@ import pytest
 
 from conftest import make_db
 from wrenchworks.operators.changes import apply_pay_changes, apply_stock_changes
-from wrenchworks.operators.stock import consume_stock
+from wrenchworks.operators.stock import chunk_transfer, consume_stock
 
 
 def stock_loop(opening, usages):
@@ -59,6 +59,25 @@ def test_consume_stock_matches_sequential_loop(spark, seed, with_returns, chunk)
     assert got == want
 
 
+def test_chunk_transfer_matches_lot_loop_for_every_received_count():
+    def lots_after(need, lots):
+        for c in need:
+            if lots < c:
+                lots += 1
+        return lots
+
+    rng = random.Random(11)
+    for _ in range(2000):
+        need = [rng.randint(-5, 25) for _ in range(rng.randint(0, 40))]
+        received_max = rng.randint(0, 30)
+        starts, lens, flats, values = chunk_transfer(need, received_max)
+        assert starts[0] == 0 and sum(lens) == received_max + 1
+        for lots in range(received_max + 1):
+            i = max(j for j, st in enumerate(starts) if st <= lots)
+            got = values[i] if flats[i] else values[i] + lots - starts[i]
+            assert got == lots_after(need, lots)
+
+
 def test_consume_stock_ignores_partitioning(spark):
     rng = random.Random(9)
     parts = list(range(1, 6))

@@ -18,15 +18,22 @@ single window partition:
   chunk totals are scanned per part. ``min_k`` is then an ordinary
   aggregate, so the only per-part work is a partial aggregation.
 
-* Parts with a return (negative usage) break the closed form. Their usages
-  are routed by part, sorted by usage_seq and folded in one streaming pass per
-  partition with bounded memory.
+* Parts with a return (negative usage) break the closed form. Written in
+  lots, the rule is ``L_k = L_{k-1} + 1 if L_{k-1} < need_k else L_{k-1}``.
+  Each chunk computes its transfer function: the lot count it hands on for
+  every lot count it could receive (0 up to the usages before it). Two
+  receiving counts either stay exactly one lot apart or merge, so the function
+  is a short list of segments, each either "plus a constant" or "one value",
+  built in one pass over the chunk. A second step per part composes only the
+  chunk functions, in usage_seq order, starting from zero lots. Both steps
+  work on bounded inputs, however many usages one part has.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from bisect import bisect_right
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -62,7 +69,8 @@ def with_seq_buckets(df: DataFrame, seq: str, rows_per_bucket: int = ROWS_PER_CH
 def running_totals(usage: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Per usage row: its position ``k`` and running usage ``S_k`` within its part.
 
-    Input columns: part_id, usage_seq, quantity. Output adds _bucket, k, S.
+    Input columns: part_id, usage_seq, quantity. Output adds _bucket,
+    has_return (the part has a negative usage), k and S.
     """
     u = with_seq_buckets(usage, "usage_seq", rows_per_chunk)
     local = Window.partitionBy("part_id", "_bucket").orderBy("usage_seq", "quantity")
@@ -89,6 +97,7 @@ def running_totals(usage: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> Da
     )
     return scanned.join(offsets, ["part_id", "_bucket"]).select(
         "part_id",
+        "_bucket",
         "usage_seq",
         "quantity",
         "has_return",
@@ -116,53 +125,136 @@ def _closed_form(rows: DataFrame) -> DataFrame:
     )
 
 
-_FOLD_SCHEMA = "part_id long, final_q long, lots long"
+_CHUNK_SCHEMA = (
+    "part_id long, _bucket long, q0 long, used long, "
+    "seg_start array<long>, seg_len array<long>, seg_flat array<boolean>, seg_value array<long>"
+)
+_FINAL_SCHEMA = "part_id long, final_q long, lots long"
+
+
+def _merge_groups(starts: list, lens: list, flats: list, i: int) -> None:
+    """Merge group ``i`` (counted from the lowest) with group ``i + 1``.
+
+    A segment covers the receiving lot counts ``start .. start + len - 1``;
+    a flat segment is one group (all map to one value), any other segment
+    holds one group per count (consecutive values).
+    """
+    g = 0
+    s = 0
+    while True:
+        n = 1 if flats[s] else lens[s]
+        if g + n > i:
+            break
+        g += n
+        s += 1
+    off = i - g
+    if not flats[s] and off + 1 < lens[s]:
+        st, ln = starts[s], lens[s]
+        pieces = []
+        if off > 0:
+            pieces.append((st, off, False))
+        pieces.append((st + off, 2, True))
+        if off + 2 < ln:
+            pieces.append((st + off + 2, ln - off - 2, False))
+        starts[s : s + 1] = [x[0] for x in pieces]
+        lens[s : s + 1] = [x[1] for x in pieces]
+        flats[s : s + 1] = [x[2] for x in pieces]
+        return
+    t = s + 1
+    if flats[s] and flats[t]:
+        lens[s] += lens[t]
+        del starts[t], lens[t], flats[t]
+    elif flats[s]:
+        lens[s] += 1
+        starts[t] += 1
+        lens[t] -= 1
+        if lens[t] == 0:
+            del starts[t], lens[t], flats[t]
+    elif flats[t]:
+        lens[s] -= 1
+        starts[t] -= 1
+        lens[t] += 1
+        if lens[s] == 0:
+            del starts[s], lens[s], flats[s]
+    else:
+        lens[s] -= 1
+        starts[t] += 1
+        lens[t] -= 1
+        starts.insert(t, starts[t] - 2)
+        lens.insert(t, 2)
+        flats.insert(t, True)
+        for idx in (t + 1, s):
+            if lens[idx] == 0:
+                del starts[idx], lens[idx], flats[idx]
 
 
-def _fold_sorted(batches):
-    """Fold usages sorted by (part_id, usage_seq) into closing stock per part.
+def chunk_transfer(need: list[int], received_max: int) -> tuple[list, list, list, list]:
+    """The lot count after one chunk for every count 0..received_max it may receive.
 
-    Holds only the running state of the current part, whatever its size.
+    ``need`` lists, in usage order, the lots each usage needs so that stock
+    stays at or above the threshold. Returns segments as (start, len, flat,
+    value of the segment's first count).
     """
-    cur = None
-    q = None
+    starts, lens, flats = [0], [received_max + 1], [False]
+    vmin, vmax = 0, received_max
+    for c in need:
+        if c <= vmin:
+            continue
+        if c > vmax:
+            vmin += 1
+            vmax += 1
+            continue
+        _merge_groups(starts, lens, flats, c - 1 - vmin)
+        vmin += 1
+    values, v = [], vmin
+    for ln, fl in zip(lens, flats):
+        values.append(v)
+        v += 1 if fl else ln
+    return starts, lens, flats, values
+
+
+def _chunk_functions(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One chunk of one part: its total usage and lot transfer function."""
+    pdf = pdf.sort_values(["usage_seq", "quantity"])
+    k = pdf["k"].to_numpy(dtype="int64")
+    running = pdf["S"].to_numpy(dtype="int64")
+    q0 = int(pdf["q0"].iloc[0])
+    need = -((q0 - RESTOCK_THRESHOLD - running) // LOT_SIZE)
+    starts, lens, flats, values = chunk_transfer(need.tolist(), int(k.min()) - 1)
+    return pd.DataFrame(
+        {
+            "part_id": [int(pdf["part_id"].iloc[0])],
+            "_bucket": [int(pdf["_bucket"].iloc[0])],
+            "q0": [q0],
+            "used": [int(pdf["quantity"].sum())],
+            "seg_start": [starts],
+            "seg_len": [lens],
+            "seg_flat": [flats],
+            "seg_value": [values],
+        }
+    )
+
+
+def _compose_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Run one part's chunk functions in order from zero lots."""
+    pdf = pdf.sort_values("_bucket")
     lots = 0
-    for pdf in batches:
-        out_p, out_q, out_l = [], [], []
-        parts = pdf["part_id"].tolist()
-        used = pdf["quantity"].tolist()
-        opening = pdf["q0"].tolist()
-        for p, u, q0 in zip(parts, used, opening):
-            if p != cur:
-                if cur is not None:
-                    out_p.append(cur)
-                    out_q.append(q)
-                    out_l.append(lots)
-                cur, lots = p, 0
-                q = None if q0 is None or (isinstance(q0, float) and math.isnan(q0)) else int(q0)
-            if q is not None:
-                q -= int(u)
-                if q < RESTOCK_THRESHOLD:
-                    q += LOT_SIZE
-                    lots += 1
-        if out_p:
-            yield pd.DataFrame({"part_id": out_p, "final_q": out_q, "lots": out_l}).astype(
-                {"final_q": "Int64"}
-            )
-    if cur is not None:
-        yield pd.DataFrame({"part_id": [cur], "final_q": [q], "lots": [lots]}).astype(
-            {"final_q": "Int64"}
-        )
+    for starts, lens, flats, values in zip(pdf["seg_start"], pdf["seg_len"], pdf["seg_flat"], pdf["seg_value"]):
+        idx = bisect_right(list(starts), lots) - 1
+        lots = int(values[idx]) if flats[idx] else int(values[idx]) + lots - int(starts[idx])
+    final_q = int(pdf["q0"].iloc[0]) - int(pdf["used"].sum()) + LOT_SIZE * lots
+    return pd.DataFrame({"part_id": [int(pdf["part_id"].iloc[0])], "final_q": [final_q], "lots": [lots]})
 
 
-def _sequential(rows: DataFrame) -> DataFrame:
-    """Closing stock of parts with returns, by an ordered fold per part."""
-    return (
-        rows.select("part_id", "usage_seq", "quantity", "q0")
-        .repartition("part_id")
-        .sortWithinPartitions("part_id", "usage_seq", "quantity")
-        .mapInPandas(_fold_sorted, _FOLD_SCHEMA)
+def _chunked(rows: DataFrame) -> DataFrame:
+    """Closing stock and lot count of parts with returns, chunk by chunk."""
+    functions = (
+        rows.where(F.col("q0").isNotNull())
+        .select("part_id", "_bucket", "usage_seq", "quantity", "k", "S", "q0")
+        .groupBy("part_id", "_bucket")
+        .applyInPandas(_chunk_functions, _CHUNK_SCHEMA)
     )
+    return functions.groupBy("part_id").applyInPandas(_compose_chunks, _FINAL_SCHEMA)
 
 
 def consume_stock(parts: DataFrame, usage: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
@@ -178,7 +270,7 @@ def consume_stock(parts: DataFrame, usage: DataFrame, rows_per_chunk: int = ROWS
     used = usage.where(F.col("part_id").isNotNull()).select("part_id", "usage_seq", "quantity")
     rows = running_totals(used, rows_per_chunk).join(opening, "part_id", "inner")
     closing = _closed_form(rows.where(~F.col("has_return"))).unionByName(
-        _sequential(rows.where(F.col("has_return")))
+        _chunked(rows.where(F.col("has_return")))
     )
     out = parts.join(closing, "part_id", "left")
     quantity = F.when(F.col("final_q").isNotNull(), F.col("final_q")).otherwise(
