@@ -35,6 +35,7 @@ import math
 import sys
 from bisect import bisect_right
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -66,43 +67,46 @@ def with_seq_buckets(df: DataFrame, seq: str, rows_per_bucket: int = ROWS_PER_CH
     return df.withColumn("_bucket", floor_div(F.col(seq) - F.lit(lo), width))
 
 
-def running_totals(usage: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
-    """Per usage row: its position ``k`` and running usage ``S_k`` within its part.
+def chunk_offsets(u: DataFrame, opening: DataFrame) -> DataFrame:
+    """One row per (part, chunk): usages and usage total before the chunk, the
+    part's opening stock ``q0`` and whether the part has any return.
 
-    Input columns: part_id, usage_seq, quantity. Output adds _bucket,
-    has_return (the part has a negative usage), k and S.
+    Built from a partial aggregate of the usages, so it is as small as the
+    number of (part, chunk) pairs.
     """
-    u = with_seq_buckets(usage, "usage_seq", rows_per_chunk)
-    local = Window.partitionBy("part_id", "_bucket").orderBy("usage_seq", "quantity")
-    scanned = u.withColumn("_j", F.row_number().over(local)).withColumn(
-        "_s", F.sum(F.col("quantity").cast("long")).over(
-            local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-    )
     chunks = u.groupBy("part_id", "_bucket").agg(
         F.count(F.lit(1)).alias("_cn"),
         F.sum(F.col("quantity").cast("long")).alias("_cs"),
         F.min("quantity").alias("_cmin"),
     )
-    before = Window.partitionBy("part_id").orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    before = Window.partitionBy("part_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("part_id")
-    offsets = chunks.select(
+    return chunks.join(opening, "part_id").select(
         "part_id",
         "_bucket",
+        "q0",
         F.coalesce(F.sum("_cn").over(before), F.lit(0)).alias("_off_n"),
         F.coalesce(F.sum("_cs").over(before), F.lit(0)).alias("_off_s"),
         (F.min("_cmin").over(whole) < 0).alias("has_return"),
     )
-    return scanned.join(offsets, ["part_id", "_bucket"]).select(
+
+
+def running_totals(rows: DataFrame) -> DataFrame:
+    """Per usage row: its position ``k`` and running usage ``S`` within its part.
+
+    ``rows`` carries the chunk offsets; the scan runs within each (part,
+    chunk), so no window partition is larger than a chunk.
+    """
+    local = Window.partitionBy("part_id", "_bucket").orderBy("usage_seq", "quantity")
+    return rows.select(
         "part_id",
-        "_bucket",
-        "usage_seq",
+        "q0",
         "quantity",
-        "has_return",
-        (F.col("_off_n") + F.col("_j")).alias("k"),
-        (F.col("_off_s") + F.col("_s")).alias("S"),
+        (F.col("_off_n") + F.row_number().over(local)).alias("k"),
+        (
+            F.col("_off_s")
+            + F.sum(F.col("quantity").cast("long")).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        ).alias("S"),
     )
 
 
@@ -129,6 +133,7 @@ _CHUNK_SCHEMA = (
     "part_id long, _bucket long, q0 long, used long, "
     "seg_start array<long>, seg_len array<long>, seg_flat array<boolean>, seg_value array<long>"
 )
+_CHUNK_COLUMNS = ["part_id", "_bucket", "q0", "used", "seg_start", "seg_len", "seg_flat", "seg_value"]
 _FINAL_SCHEMA = "part_id long, final_q long, lots long"
 
 
@@ -213,48 +218,84 @@ def chunk_transfer(need: list[int], received_max: int) -> tuple[list, list, list
     return starts, lens, flats, values
 
 
-def _chunk_functions(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One chunk of one part: its total usage and lot transfer function."""
-    pdf = pdf.sort_values(["usage_seq", "quantity"])
-    k = pdf["k"].to_numpy(dtype="int64")
-    running = pdf["S"].to_numpy(dtype="int64")
-    q0 = int(pdf["q0"].iloc[0])
-    need = -((q0 - RESTOCK_THRESHOLD - running) // LOT_SIZE)
-    starts, lens, flats, values = chunk_transfer(need.tolist(), int(k.min()) - 1)
-    return pd.DataFrame(
-        {
-            "part_id": [int(pdf["part_id"].iloc[0])],
-            "_bucket": [int(pdf["_bucket"].iloc[0])],
-            "q0": [q0],
-            "used": [int(pdf["quantity"].sum())],
-            "seg_start": [starts],
-            "seg_len": [lens],
-            "seg_flat": [flats],
-            "seg_value": [values],
-        }
-    )
-
-
-def _compose_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Run one part's chunk functions in order from zero lots."""
-    pdf = pdf.sort_values("_bucket")
-    lots = 0
-    for starts, lens, flats, values in zip(pdf["seg_start"], pdf["seg_len"], pdf["seg_flat"], pdf["seg_value"]):
-        idx = bisect_right(list(starts), lots) - 1
-        lots = int(values[idx]) if flats[idx] else int(values[idx]) + lots - int(starts[idx])
-    final_q = int(pdf["q0"].iloc[0]) - int(pdf["used"].sum()) + LOT_SIZE * lots
-    return pd.DataFrame({"part_id": [int(pdf["part_id"].iloc[0])], "final_q": [final_q], "lots": [lots]})
+def _groups(batches, keys: list[str]):
+    """Rows sorted by ``keys``, regrouped across Arrow batches: yields one
+    pandas frame per key group, holding only the current group in memory."""
+    pending = []
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        k = pdf[keys].to_numpy()
+        cut = np.flatnonzero((k[1:] != k[:-1]).any(axis=1)) + 1
+        bounds = [0, *cut.tolist(), len(pdf)]
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            piece = pdf.iloc[a:b]
+            if pending and (pending[0][keys].iloc[0].to_numpy() != piece[keys].iloc[0].to_numpy()).any():
+                yield pd.concat(pending) if len(pending) > 1 else pending[0]
+                pending = []
+            pending.append(piece)
+    if pending:
+        yield pd.concat(pending) if len(pending) > 1 else pending[0]
+
+
+def _chunk_functions(batches):
+    """Per (part, chunk), rows sorted by usage_seq: total usage and lot transfer function."""
+    out = {c: [] for c in _CHUNK_COLUMNS}
+    for g in _groups(batches, ["part_id", "_bucket"]):
+        q0 = g["q0"].iloc[0]
+        if pd.isna(q0):
+            # Unknown stock stays unknown; the part keeps its NULL quantity.
+            continue
+        q0 = int(q0)
+        running = int(g["_off_s"].iloc[0]) + g["quantity"].to_numpy(dtype="int64").cumsum()
+        need = -((q0 - RESTOCK_THRESHOLD - running) // LOT_SIZE)
+        starts, lens, flats, values = chunk_transfer(need.tolist(), int(g["_off_n"].iloc[0]))
+        for c, v in zip(
+            _CHUNK_COLUMNS,
+            (int(g["part_id"].iloc[0]), int(g["_bucket"].iloc[0]), q0, int(running[-1] - int(g["_off_s"].iloc[0])),
+             starts, lens, flats, values),
+        ):
+            out[c].append(v)
+        if len(out["part_id"]) >= 4096:
+            yield pd.DataFrame(out)
+            out = {c: [] for c in _CHUNK_COLUMNS}
+    if out["part_id"]:
+        yield pd.DataFrame(out)
+
+
+def _compose_chunks(batches):
+    """Per part, chunk summaries sorted by chunk: run them in order from zero lots."""
+    out_p, out_q, out_l = [], [], []
+    for g in _groups(batches, ["part_id"]):
+        lots = 0
+        for starts, flats, values in zip(g["seg_start"], g["seg_flat"], g["seg_value"]):
+            idx = bisect_right(list(starts), lots) - 1
+            lots = int(values[idx]) if flats[idx] else int(values[idx]) + lots - int(starts[idx])
+        out_p.append(int(g["part_id"].iloc[0]))
+        out_q.append(int(g["q0"].iloc[0]) - int(g["used"].sum()) + LOT_SIZE * lots)
+        out_l.append(lots)
+    if out_p:
+        yield pd.DataFrame({"part_id": out_p, "final_q": out_q, "lots": out_l})
 
 
 def _chunked(rows: DataFrame) -> DataFrame:
-    """Closing stock and lot count of parts with returns, chunk by chunk."""
+    """Closing stock and lot count of parts with returns, chunk by chunk.
+
+    Rows are partitioned by (part, chunk) and sorted, so a busy part spreads
+    over as many tasks as it has chunks; the summaries are then partitioned
+    by part and sorted by chunk.
+    """
     functions = (
-        rows.where(F.col("q0").isNotNull())
-        .select("part_id", "_bucket", "usage_seq", "quantity", "k", "S", "q0")
-        .groupBy("part_id", "_bucket")
-        .applyInPandas(_chunk_functions, _CHUNK_SCHEMA)
+        rows.select("part_id", "_bucket", "usage_seq", "quantity", "q0", "_off_n", "_off_s")
+        .repartition("part_id", "_bucket")
+        .sortWithinPartitions("part_id", "_bucket", "usage_seq", "quantity")
+        .mapInPandas(_chunk_functions, _CHUNK_SCHEMA)
+    )
+    return (
+        functions.repartition("part_id")
+        .sortWithinPartitions("part_id", "_bucket")
+        .mapInPandas(_compose_chunks, _FINAL_SCHEMA)
     )
-    return functions.groupBy("part_id").applyInPandas(_compose_chunks, _FINAL_SCHEMA)
 
 
 def consume_stock(parts: DataFrame, usage: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
@@ -268,8 +309,9 @@ def consume_stock(parts: DataFrame, usage: DataFrame, rows_per_chunk: int = ROWS
     """
     opening = parts.select("part_id", F.col("quantity").alias("q0"))
     used = usage.where(F.col("part_id").isNotNull()).select("part_id", "usage_seq", "quantity")
-    rows = running_totals(used, rows_per_chunk).join(opening, "part_id", "inner")
-    closing = _closed_form(rows.where(~F.col("has_return"))).unionByName(
+    u = with_seq_buckets(used, "usage_seq", rows_per_chunk)
+    rows = u.join(chunk_offsets(u, opening), ["part_id", "_bucket"])
+    closing = _closed_form(running_totals(rows.where(~F.col("has_return")))).unionByName(
         _chunked(rows.where(F.col("has_return")))
     )
     out = parts.join(closing, "part_id", "left")
