@@ -41,15 +41,25 @@ def test_stock_stream_survives_restart_and_late_rows(spark, scratch):
     source = usage.folder
     work = os.path.join(scratch, "stock-stream")
     usage.arrive(0, 2)
-    stream_part_usage_stock(spark, base, work, usage_source=source, max_files=1).collect()
+    # Narrow usage_seq ranges, so late rows land in earlier ranges and replays start mid-history.
+    stream_part_usage_stock(spark, base, work, usage_source=source, max_files=1, range_width=97).collect()
     usage.arrive(2)
-    got = stream_part_usage_stock(spark, base, work, usage_source=source, max_files=1)
+    got = stream_part_usage_stock(spark, base, work, usage_source=source, max_files=1, range_width=97)
     want = jobs.consume_stock(spark, base)
     assert normalized_rows(got.collect()) == normalized_rows(want.collect())
-    again = stream_part_usage_stock(spark, base, work, usage_source=source, max_files=1)
+    again = stream_part_usage_stock(spark, base, work, usage_source=source, max_files=1, range_width=97)
     assert normalized_rows(again.collect()) == normalized_rows(want.collect())
 
 
+def test_stock_stream_with_one_wide_range_matches_batch_rule(spark, scratch):
+    base = data_dir("sf0.001")
+    usage = Arrivals(scratch, "part_usage", 3, 5)
+    work = os.path.join(scratch, "stock-stream-wide")
+    usage.arrive(0)
+    got = stream_part_usage_stock(spark, base, work, usage_source=usage.folder, max_files=1)
+    assert normalized_rows(got.collect()) == normalized_rows(jobs.consume_stock(spark, base).collect())
+
+
 def test_last_service_stream_matches_batch_rule(spark, scratch):
     base = data_dir("sf0.001")
     visits = Arrivals(scratch, "service_records", 3, 2)

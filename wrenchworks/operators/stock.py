@@ -278,6 +278,50 @@ def _compose_chunks(batches):
         yield pd.DataFrame({"part_id": out_p, "final_q": out_q, "lots": out_l})
 
 
+_STATE_SCHEMA = "part_id long, _bucket long, lots long, used long"
+
+
+def _compose_chunk_states(batches):
+    """Per part, chunk summaries sorted by chunk: the lots and usage total after each chunk."""
+    out = {"part_id": [], "_bucket": [], "lots": [], "used": []}
+    for g in _groups(batches, ["part_id"]):
+        lots, used = 0, 0
+        part = int(g["part_id"].iloc[0])
+        for bucket, u, starts, flats, values in zip(
+            g["_bucket"], g["used"], g["seg_start"], g["seg_flat"], g["seg_value"]
+        ):
+            idx = bisect_right(list(starts), lots) - 1
+            lots = int(values[idx]) if flats[idx] else int(values[idx]) + lots - int(starts[idx])
+            used += int(u)
+            for c, v in zip(out, (part, int(bucket), lots, used)):
+                out[c].append(v)
+    if out["part_id"]:
+        yield pd.DataFrame(out)
+
+
+def chunk_end_states(opening: DataFrame, usage: DataFrame) -> DataFrame:
+    """Lots added and total usage after each chunk of each part, counted from ``opening``.
+
+    ``opening`` holds part_id and q0 (the stock before the first usage given);
+    ``usage`` holds part_id, usage_seq, quantity and ``_bucket``, the chunk
+    each usage belongs to. Returns part_id, _bucket, lots and used for every
+    chunk that has usages; the stock after a chunk is q0 - used + 100 * lots.
+    """
+    u = usage.where(F.col("part_id").isNotNull()).select("part_id", "_bucket", "usage_seq", "quantity")
+    rows = u.join(chunk_offsets(u, opening.select("part_id", "q0")), ["part_id", "_bucket"])
+    functions = (
+        rows.select("part_id", "_bucket", "usage_seq", "quantity", "q0", "_off_n", "_off_s")
+        .repartition("part_id", "_bucket")
+        .sortWithinPartitions("part_id", "_bucket", "usage_seq", "quantity")
+        .mapInPandas(_chunk_functions, _CHUNK_SCHEMA)
+    )
+    return (
+        functions.repartition("part_id")
+        .sortWithinPartitions("part_id", "_bucket")
+        .mapInPandas(_compose_chunk_states, _STATE_SCHEMA)
+    )
+
+
 def _chunked(rows: DataFrame) -> DataFrame:
     """Closing stock and lot count of parts with returns, chunk by chunk.
 

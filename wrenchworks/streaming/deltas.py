@@ -19,8 +19,10 @@ from pyspark.sql.types import StructType
 from wrenchworks.sources.tables import path_exists
 
 
-def write_delta(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.parquet(f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}")
+def write_delta(df: DataFrame, root: str, batch_id: int, partition_by: str | None = None) -> None:
+    """Write one batch's rows as a new attempt folder; ``partition_by`` adds folders readers can prune on."""
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}")
 
 
 def read_all(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
@@ -31,12 +33,13 @@ def read_all(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     return spark.read.schema(full).option("basePath", root).parquet(f"{root}/batch_id=*/attempt=*").drop("attempt")
 
 
-def read_latest(spark: SparkSession, root: str, key: str, schema: StructType) -> DataFrame:
-    """One row per ``key``: the one from the highest batch that wrote it.
+def read_latest(spark: SparkSession, root: str, key: str | list[str], schema: StructType) -> DataFrame:
+    """One row per ``key`` (a column or a list of columns): the one from the highest batch that wrote it.
 
     A key has at most one row per batch (plus identical replays), so each
     window partition is bounded by the number of batches.
     """
     rows = read_all(spark, root, schema)
-    newest = Window.partitionBy(key).orderBy(F.desc("batch_id"))
+    keys = [key] if isinstance(key, str) else list(key)
+    newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     return rows.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r", "batch_id")

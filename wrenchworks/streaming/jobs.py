@@ -6,9 +6,11 @@ stopped. Their sinks are idempotent delta tables (``deltas``), so a batch
 replayed after a stop changes nothing.
 
 * ``stream_part_usage_stock``: usages may arrive out of usage_seq order (late
-  rows), so each batch recomputes the stock of the parts it touched from the
-  opening stock and every usage seen so far of those parts; nothing is
-  applied twice and a late usage lands in its place in the order.
+  rows). The state is each part's lot count and usage total at the end of
+  every usage_seq range; a batch replays a touched part from the range of its
+  earliest new usage only, so nothing is applied twice, a late usage lands in
+  its place in the order, and the work per batch is bounded by how late rows
+  are rather than by a part's history.
 * ``stream_last_service``: a streaming max aggregation per vehicle whose state
   lives in the checkpoint; late visits simply update the max.
 * ``stream_invoice_totals``: invoices and visits arrive on one unioned stream;
@@ -22,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wrenchworks.functions.columns import invoice_total, stock_value
-from wrenchworks.operators.stock import consume_stock
-from wrenchworks.schema import PART_USAGE, PAYMENTS, SERVICE_RECORDS
+from wrenchworks.functions.columns import floor_div, invoice_total, stock_value
+from wrenchworks.operators.stock import chunk_end_states
+from wrenchworks.schema import LOT_SIZE, PART_USAGE, PAYMENTS, SERVICE_RECORDS
 from wrenchworks.session import new_run_dir
 from wrenchworks.sources.tables import is_dir, path_exists, read_table, table_path
 from wrenchworks.streaming.deltas import read_all, read_latest, write_delta
@@ -62,36 +64,92 @@ def _run(stream: DataFrame, work_dir: str, handler, available_now: bool = True,
 # ---- stock -------------------------------------------------------------------
 
 USAGE_COLS = ("part_id", "usage_seq", "quantity")
-STOCK_SCHEMA = StructType().add("part_id", "long").add("quantity", "integer").add("total_price", "decimal(10,2)")
+# Width of the usage_seq ranges whose end states are kept.
+RANGE_WIDTH = 1_000_000
+STATE_SCHEMA = StructType().add("part_id", "long").add("seq_range", "long").add("lots", "long").add("used", "long")
 
 
-def _usage_schema() -> StructType:
+def _usage_store_schema() -> StructType:
     fields = {f.name: f for f in PART_USAGE.schema.fields}
-    return StructType([fields[c] for c in USAGE_COLS])
+    return StructType([fields[c] for c in USAGE_COLS]).add("seq_range", "long")
 
 
-def part_usage_stock_handler(parts: DataFrame, work_dir: str):
-    """foreachBatch handler keeping stock current for every part a batch touches."""
+def _end_of_each_part(states: DataFrame) -> DataFrame:
+    """Per part, the state of its highest range: lots added and usage total so far."""
+    last = states.groupBy("part_id").agg(F.max_by(F.struct("lots", "used"), "seq_range").alias("_s"))
+    return last.select("part_id", F.col("_s.lots").alias("lots"), F.col("_s.used").alias("used"))
+
+
+def part_usage_stock_handler(parts: DataFrame, work_dir: str, range_width: int = RANGE_WIDTH):
+    """foreachBatch handler keeping, per part and usage_seq range, the lots and usage after the range.
+
+    A batch replays each part it touches from the range of its earliest new
+    usage, starting from the stored state before that range; a late usage
+    therefore costs a replay of the usages after it, not of the part's history.
+    """
+    opening = parts.select("part_id", F.col("quantity").alias("q0"))
+    usage_root, state_root = f"{work_dir}/usage", f"{work_dir}/state"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = batch.where(F.col("part_id").isNotNull()).select(*USAGE_COLS)
-        write_delta(new, f"{work_dir}/usage", batch_id)
-        touched = new.select("part_id").distinct()
-        seen = read_all(spark, f"{work_dir}/usage", _usage_schema()).drop("batch_id").dropDuplicates(["usage_seq"])
-        affected_parts = parts.join(touched, "part_id", "left_semi")
-        usages = seen.join(touched, "part_id", "left_semi")
-        stock = consume_stock(affected_parts, usages).select("part_id", "quantity", "total_price")
-        write_delta(stock, f"{work_dir}/stock", batch_id)
+        new = (
+            batch.where(F.col("part_id").isNotNull())
+            .select(*USAGE_COLS)
+            .withColumn("seq_range", floor_div(F.col("usage_seq"), range_width))
+        )
+        write_delta(new, usage_root, batch_id, partition_by="seq_range")
+        starts = new.groupBy("part_id").agg(F.min("seq_range").alias("_start"))
+        first = starts.agg(F.min("_start")).scalar()
+        if first is None:
+            return
+        states = read_latest(spark, state_root, ["part_id", "seq_range"], STATE_SCHEMA)
+        before = _end_of_each_part(
+            states.join(starts, "part_id").where(F.col("seq_range") < F.col("_start")).drop("_start")
+        )
+        start_stock = (
+            opening.join(starts.select("part_id"), "part_id")
+            .join(before, "part_id", "left")
+            .select(
+                "part_id",
+                F.coalesce("lots", F.lit(0)).alias("_lots0"),
+                F.coalesce("used", F.lit(0)).alias("_used0"),
+                (F.col("q0") - F.coalesce("used", F.lit(0)) + F.lit(LOT_SIZE) * F.coalesce("lots", F.lit(0))).alias("q0"),
+            )
+        )
+        replay = (
+            read_all(spark, usage_root, _usage_store_schema())
+            .where(F.col("seq_range") >= F.lit(first))
+            .drop("batch_id")
+            .dropDuplicates(["usage_seq"])
+            .join(starts, "part_id")
+            .where(F.col("seq_range") >= F.col("_start"))
+            .select("part_id", "usage_seq", "quantity", F.col("seq_range").alias("_bucket"))
+        )
+        ends = chunk_end_states(start_stock.select("part_id", "q0"), replay)
+        new_states = ends.join(start_stock, "part_id").select(
+            "part_id",
+            F.col("_bucket").alias("seq_range"),
+            (F.col("_lots0") + F.col("lots")).alias("lots"),
+            (F.col("_used0") + F.col("used")).alias("used"),
+        )
+        write_delta(new_states, state_root, batch_id)
 
     return handle
 
 
 def current_stock(spark: SparkSession, parts: DataFrame, work_dir: str) -> DataFrame:
-    """The stock table: the latest recomputed row per part, opening stock for parts never used."""
-    latest = read_latest(spark, f"{work_dir}/stock", "part_id", STOCK_SCHEMA)
-    opening = parts.select("part_id", "quantity", stock_value("purchase_price", "quantity").alias("total_price"))
-    return opening.join(latest, "part_id", "left_anti").unionByName(latest.join(parts.select("part_id"), "part_id", "left_semi"))
+    """The stock table: each part's stock after every usage seen, opening stock for parts never used."""
+    last = _end_of_each_part(read_latest(spark, f"{work_dir}/state", ["part_id", "seq_range"], STATE_SCHEMA))
+    quantity = (
+        F.when(F.col("lots").isNotNull(), F.col("quantity") - F.col("used") + F.lit(LOT_SIZE) * F.col("lots"))
+        .otherwise(F.col("quantity"))
+        .cast("int")
+    )
+    return (
+        parts.join(last, "part_id", "left")
+        .withColumn("quantity", quantity)
+        .select("part_id", "quantity", stock_value("purchase_price", "quantity").alias("total_price"))
+    )
 
 
 def stream_part_usage_stock(
@@ -100,6 +158,7 @@ def stream_part_usage_stock(
     work_dir: str | None = None,
     usage_source: str | None = None,
     max_files: int | None = None,
+    range_width: int = RANGE_WIDTH,
 ) -> DataFrame:
     """Run the usage stream to the end of the available data and return the stock table.
 
@@ -108,7 +167,7 @@ def stream_part_usage_stock(
     work_dir = work_dir or new_run_dir(spark, "stream_part_usage_stock")
     parts = read_table(spark, base_dir, "spare_parts")
     stream = table_stream(spark, usage_source or base_dir, "part_usage", PART_USAGE.schema, max_files)
-    _run(stream.select(*USAGE_COLS), work_dir, part_usage_stock_handler(parts, work_dir))
+    _run(stream.select(*USAGE_COLS), work_dir, part_usage_stock_handler(parts, work_dir, range_width))
     return current_stock(spark, parts, work_dir)
 
 
