@@ -76,12 +76,12 @@ def apply_stock_changes(parts: DataFrame, changes: DataFrame) -> DataFrame:
         ch.join(last.select("part_id", "_qord"), "part_id")
         .where(F.col("_qord").isNull() | (change_order() >= F.col("_qord")))
         .groupBy("part_id")
-        .agg(F.count(F.lit(1)).alias("_checks"))
+        .agg(F.count(F.lit(1)).alias("_hits"))
     )
     out = parts.join(last, "part_id", "left").join(since, "part_id", "left")
     base = F.when(F.col("_qord").isNotNull(), F.col("_q")).otherwise(F.col("quantity"))
-    quantity = F.when(F.col("_checks").isNull(), F.col("quantity")).otherwise(
-        _restock_times(base, F.col("_checks"))
+    quantity = F.when(F.col("_hits").isNull(), F.col("quantity")).otherwise(
+        _restock_times(base, F.col("_hits"))
     )
     price = F.coalesce(F.col("_p"), F.col("purchase_price"))
     return (
