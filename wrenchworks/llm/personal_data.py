@@ -66,7 +66,7 @@ def find_personal_data(docs: DataFrame, id_col: str, text_col: str, precision: f
             "end",
             F.coalesce(passes, F.lit(False)).alias("is_base"),
             (F.col("kind").isin("card", "phone") & (n > F.when(F.col("kind") == "card", 19).otherwise(15))).alias("too_long"),
-            (F.array_position(F.array(*map(F.lit, PROPOSES)), F.col("kind")) - 1).cast("double").alias("generator"),
+            F.coalesce(*(F.when(F.col("kind") == k, float(i)) for i, k in enumerate(PROPOSES))).alias("generator"),
             F.least(n, F.lit(20)).cast("double").alias("digits"),
             F.when(n.between(12, 19), luhn(digits)).otherwise(False).cast("double").alias("luhn"),
             F.least(F.size(F.split("value", "[^0-9]+")), F.lit(9)).cast("double").alias("groups"),
