@@ -22,6 +22,8 @@ def number_rows(df: DataFrame, group: str, order: str, name: str) -> DataFrame:
     sizes = ranges.groupBy(group, "_range").count()
     offsets = sizes.select(group, "_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
     inside = F.row_number().over(Window.partitionBy(group, "_range").orderBy(order)) - 1
-    return ranges.withColumn("_inside", inside).join(offsets, [group, "_range"]).select(
-        *df.columns, (F.col("_offset") + F.col("_inside")).alias(name)
+    placed, moved = ranges.withColumn("_inside", inside).alias("p"), offsets.alias("o")
+    same = F.col(f"p.{group}").eqNullSafe(F.col(f"o.{group}")) & (F.col("p._range") == F.col("o._range"))
+    return placed.join(moved, same).select(
+        *(F.col(f"p.{c}") for c in df.columns), (F.col("_offset") + F.col("_inside")).alias(name)
     )

@@ -33,7 +33,7 @@ class OrdinalModel:
             slope[at, grade] += low * (1 - low) / likely
             step = slope[:, 1:-1].mean(axis=0)
             seen += step**2
-            thresholds[:] = np.maximum.accumulate(thresholds - 0.05 * step / np.sqrt(seen))
+            thresholds[:] = in_order(thresholds - 0.05 * step / np.sqrt(seen))
             return (1 - high - low)[:, None]
 
         return cls(descend(texts, grades, 1, gradient), thresholds)
@@ -43,6 +43,17 @@ class OrdinalModel:
         return 1 - logistic(self.thresholds - score(self.weights, features))
 
 
+def in_order(values: np.ndarray) -> np.ndarray:
+    """The nearest ascending values: runs that descend are replaced by their mean."""
+    runs: list[tuple[float, int]] = []
+    for value in values:
+        runs.append((value, 1))
+        while len(runs) > 1 and runs[-2][0] > runs[-1][0]:
+            (a, n), (b, m) = runs[-2:]
+            runs[-2:] = [((a * n + b * m) / (n + m), n + m)]
+    return np.repeat([v for v, _ in runs], [n for _, n in runs])
+
+
 def logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 

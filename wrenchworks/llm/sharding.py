@@ -27,8 +27,9 @@ def shard_by_bytes(
     separator), ``shard`` and ``slot``. Rows are ordered by a hash of the text
     and, among copies, of the id. Splitters fall between different texts, so
     copies share a shard, unless a group of copies is so large that this would
-    leave a shard off by more than the largest row: then the group is split.
-    ``tolerance`` is the error, as a share of a shard, at which probing stops.
+    leave a shard off by more than ten times the tolerance: then the group is
+    split. ``tolerance`` is the error, as a share of a shard, at which probing
+    stops.
 
     A null text has size 1. Rows equal in text and id stay together. An empty
     table gives an empty result. Other columns of ``docs`` are not read.
@@ -42,9 +43,9 @@ def shard_by_bytes(
         .alias("_key"),
     )
     keys = stage_table(rows.select("_key", "size"), "shard-keys")
-    total, largest = keys.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.max("size"), F.lit(0))).first()
+    total = keys.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     per_shard = max(1, -(-total // (shards * part_bytes)))
-    splitters = find_splitters(keys, shards * per_shard, total, largest, tolerance * total / shards)
+    splitters = find_splitters(keys, shards * per_shard, total, tolerance * total / shards)
 
     _, in_part = _histogram(keys, splitters)
     before = np.concatenate([[0], np.cumsum(in_part)[:-1]]).reshape(shards, per_shard)
@@ -72,7 +73,7 @@ def shard_by_bytes(
     )
 
 
-def find_splitters(keys: DataFrame, parts: int, total: int, largest: int, enough: float) -> np.ndarray:
+def find_splitters(keys: DataFrame, parts: int, total: int, enough: float) -> np.ndarray:
     """The ``parts - 1`` keys that cut ``keys`` (_key, size) into parts of nearly equal bytes.
 
     Every round counts the exact bytes below probes spread over the interval
@@ -102,7 +103,7 @@ def find_splitters(keys: DataFrame, parts: int, total: int, largest: int, enough
                     break
             open_[i] = lo, lo_bytes, hi, hi_bytes
             off, key = min((target - lo_bytes, lo), (hi_bytes - target, hi))
-            if off <= enough or not probes[i] and (off <= largest or unit[i] == 1):
+            if off <= enough or not probes[i] and (off <= 10 * enough or unit[i] == 1):
                 found[i] = key
                 del open_[i]
             elif not probes[i]:
