@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import SQL_DIR, data_dir, duck, normalized_rows
+from workshop_samples import SQL_DIR, data_dir, duck, normalized_rows
 from wrenchworks import jobs
 
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import data_dir, duck
+from workshop_samples import data_dir, duck
 from wrenchworks import jobs
 
 

@@ -10,8 +10,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import D, make_db
-from wrenchworks.operators import keys, rules
+from workshop_samples import D, make_db
+from wrenchworks.operators import keys, rules, stock
 from wrenchworks.operators.hierarchy import management_chain
 from wrenchworks.operators.integrity import check_domains, check_foreign_keys, check_not_null, check_unique
 from wrenchworks.operators.stock import consume_stock
@@ -326,3 +326,45 @@ def test_delete_and_renumber_carry_into_children(spark):
     clash = spark.createDataFrame([(1, 2)], "old_key long, new_key long")
     with pytest.raises(keys.KeyCollision):
         keys.cascade_key_update(db.vehicles, children, "vehicles", clash)
+
+
+def test_time_with_a_line_break_is_malformed(spark):
+    db = make_db(spark, service_records=[{"record_id": 1, "time": "10:15:00\n"}, {"record_id": 2, "time": "10:15:00"}])
+    assert [r.row_key for r in check_domains(db, ("service_records",)).collect()] == [1]
+
+
+def test_white_space_around_a_label_does_not_count(spark):
+    day = dt.date(2024, 1, 1)
+    rows = [{"record_id": i, "service_type": t, "date": day, "delivery_date": day} for i, t in enumerate(["Paid\t", " paid", "PAID\n"])]
+    assert [r.visits for r in queries.service_turnaround(make_db(spark, service_records=rows)).collect()] == [3]
+
+
+def test_very_large_amounts_can_be_summed(spark):
+    staff = [{"emp_id": 1, "hourly_pay": D("50000.00")}]
+    assert queries.total_salary_expenditure(make_db(spark, employees=staff)).first()[0] == D("109200000.00")
+    visits = [{"record_id": 1, "service_cost": D("90000000.00"), "material_cost": D("0.00")}]
+    paid = [{"payment_id": 1, "record_id": 1, "payment_date": dt.date(2024, 12, 1)}]
+    assert queries.month_sales(make_db(spark, service_records=visits, payments=paid)).first()[0] == D("106200000.00")
+
+
+def test_a_far_off_position_leaves_chunks_even(spark):
+    usage = spark.createDataFrame([(i,) for i in range(1000)] + [(10**15,)], "usage_seq long")
+    sizes = [r["count"] for r in stock.with_seq_buckets(usage, "usage_seq", 100).groupBy("_bucket").count().collect()]
+    assert len(sizes) >= 10 and max(sizes) <= 110
+
+
+def test_deleted_manager_leaves_no_reference(spark):
+    db = make_db(spark, employees=[{"emp_id": 1}, {"emp_id": 2, "mng_id": 1}, {"emp_id": 3, "mng_id": 2}])
+    kept, _ = keys.delete_set_null(db.employees, {}, "employees", spark.createDataFrame([(1,)], "emp_id long"))
+    assert {r.emp_id: r.mng_id for r in kept.collect()} == {2: None, 3: 2}
+    mapping = spark.createDataFrame([(1, 11)], "old_key long, new_key long")
+    moved, _ = keys.cascade_key_update(db.employees, {}, "employees", mapping)
+    assert {r.emp_id: r.mng_id for r in moved.collect()} == {11: None, 2: 11, 3: 2}
+
+
+def test_an_older_late_visit_does_not_move_the_last_service_back(spark):
+    old = [{"record_id": 1, "vehicle_id": 1, "delivery_date": dt.date(2023, 5, 1)}]
+    late = [{"record_id": 2, "vehicle_id": 1, "delivery_date": dt.date(2021, 5, 1)}]
+    vehicles = make_db(spark, vehicles=[{"vehicle_id": 1}]).vehicles
+    stored, new = (make_db(spark, service_records=rows).service_records for rows in (old, late))
+    assert rules.refresh_last_service(vehicles, new, stored).first().prev_service == dt.date(2023, 5, 1)

@@ -12,7 +12,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import make_db
+from workshop_samples import make_db
 from wrenchworks.operators.changes import apply_pay_changes, apply_stock_changes
 from wrenchworks.operators.stock import chunk_transfer, consume_stock
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
-from conftest import data_dir, normalized_rows
+from workshop_samples import data_dir, normalized_rows
 from wrenchworks import jobs
 from wrenchworks.plans import reports
 from wrenchworks.plans.reports import REPORTS
@@ -23,6 +23,10 @@ def test_rebuild_resumes_without_redoing_steps(spark, scratch):
     steps = {(step, name) for step, name, _ in first}
     assert {("clean", n) for n in TABLES} <= steps
     assert {("report", n) for n in REPORTS} <= steps
+    rows = {(step, name): n for step, name, n in first}
+    for name in TABLES:
+        raw = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").count()
+        assert rows["clean", name] + rows["quarantined", name] == raw
     written = _attempts(run_dir)
     again = normalized_rows(jobs.rebuild_workshop_snapshot(spark, data_dir("sf0.001"), run_dir).collect())
     assert again == first
@@ -36,6 +40,7 @@ def test_rebuilt_report_matches_report_of_rebuilt_tables(spark, scratch):
     def snapshot(*parts):
         return spark.read.parquet(glob.glob(os.path.join(run_dir, *parts, "attempt=*"))[0])
 
-    db = Workshop({"employees": snapshot("derived", "employees"), "teams": snapshot("clean", "teams")})
+    teams = snapshot("judged", "teams").where("size(_reasons) = 0")
+    db = Workshop({"employees": snapshot("derived", "employees"), "teams": teams})
     direct = normalized_rows(reports.team_salary_split_up(db).collect())
     assert normalized_rows(snapshot("reports", "team_salary_split_up").collect()) == direct

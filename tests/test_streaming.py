@@ -12,7 +12,7 @@ import random
 
 import pyarrow.parquet as pq
 
-from conftest import data_dir, normalized_rows
+from workshop_samples import data_dir, normalized_rows
 from wrenchworks import jobs
 from wrenchworks.streaming.jobs import stream_invoice_totals, stream_last_service, stream_part_usage_stock
 

@@ -22,7 +22,7 @@ from wrenchworks.schema import (
 )
 
 # A valid check-in time: H:mm:ss or HH:mm:ss, hour 0-23, minutes and seconds 0-59.
-TIME_PATTERN = r"^([0-9]|[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIME_PATTERN = r"^([0-9]|[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def col(c: str | Column) -> Column:
@@ -43,21 +43,31 @@ def visit_cost(service: str | Column = "service_cost", material: str | Column =
     return col(service) + col(material)
 
 
-def invoice_total(
+def taxed_cost(
     service: str | Column = "service_cost",
     material: str | Column = "material_cost",
     service_tax: str | Decimal = SERVICE_TAX,
     material_tax: str | Decimal = MATERIAL_TAX,
 ) -> Column:
-    """Taxed invoice total, rounded once to cents (half up), as decimal(10,2)."""
+    """Service and material cost with tax, rounded once to cents (half up), wide enough for any costs."""
     s_rate = F.lit(Decimal(1) + Decimal(str(service_tax)))
     m_rate = F.lit(Decimal(1) + Decimal(str(material_tax)))
-    return money(F.round(col(service) * s_rate + col(material) * m_rate, 2))
+    return F.round(col(service) * s_rate + col(material) * m_rate, 2)
+
+
+def invoice_total(*costs_and_taxes: str | Column | Decimal) -> Column:
+    """:func:`taxed_cost` as an invoice stores it, in decimal(10,2)."""
+    return money(taxed_cost(*costs_and_taxes))
+
+
+def yearly_pay(pay: str | Column = "hourly_pay") -> Column:
+    """Hourly pay times the paid hours of a year, wide enough for any pay."""
+    return col(pay) * F.lit(HOURS_PER_YEAR)
 
 
 def annual_salary(pay: str | Column = "hourly_pay") -> Column:
-    """Hourly pay times the paid hours of a year, exact in decimal(10,2)."""
-    return money(col(pay) * F.lit(HOURS_PER_YEAR))
+    """:func:`yearly_pay` as an employee row stores it, in decimal(10,2)."""
+    return money(yearly_pay(pay))
 
 
 def restocked(q: str | Column = "quantity") -> Column:
@@ -95,7 +105,7 @@ def padded_time(c: str | Column = "time") -> Column:
 
 def normalized(c: str | Column) -> Column:
     """Upper case with surrounding white space removed (NULL stays NULL)."""
-    return F.upper(F.trim(col(c)))
+    return F.upper(F.regexp_replace(col(c), r"(?U)^\s+|\s+\z", ""))
 
 
 def is_pending(status: str | Column = "payment_status") -> Column:
@@ -106,6 +116,15 @@ def month_start(d: str | Column) -> Column:
     return F.trunc(col(d), "month")
 
 
+def range_number(c: str | Column, borders: list[int]) -> Column:
+    """How many of the ascending ``borders`` a value reaches, found by halving them."""
+    if not borders:
+        return F.lit(0).cast("long")
+    middle = len(borders) // 2
+    above = range_number(c, borders[middle + 1 :]) + F.lit(middle + 1)
+    return F.when(col(c) >= F.lit(borders[middle]), above).otherwise(range_number(c, borders[:middle]))
+
+
 def floor_div(a: Column, n: int) -> Column:
     """Exact floor division of a long by a positive constant, as a long."""
     a = a.cast("long")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wrenchworks.operators import hierarchy, rules, stock
 from wrenchworks.plans import queries as q
 from wrenchworks.plans import reports as r
+from wrenchworks.plans import trends
 from wrenchworks.sources.tables import Workshop, load_workshop
 
 # Jobs that write snapshots, re-exported so every job is reachable from here.
@@ -249,6 +250,33 @@ def monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return q.monthly_revenue(_db(spark, base_dir, "payments", "service_records"))
 
 
+# ---- trends --------------------------------------------------------------------
+
+
+def repeat_visit_rate(spark: SparkSession, base_dir: str, max_days: int = 30) -> DataFrame:
+    return trends.repeat_visit_rate(_db(spark, base_dir, "service_records"), max_days)
+
+
+def invoice_aging(spark: SparkSession, base_dir: str, as_of: dt.date = trends.AS_OF) -> DataFrame:
+    return trends.invoice_aging(_db(spark, base_dir, "payments", "service_records", "workshop_customers"), as_of)
+
+
+def service_interval(spark: SparkSession, base_dir: str, as_of: dt.date = trends.AS_OF) -> DataFrame:
+    return trends.service_interval(_db(spark, base_dir, "service_records", "odometer_readings", "vehicles"), as_of)
+
+
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.customer_retention(_db(spark, base_dir, "service_records"))
+
+
+def daily_shop_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.daily_shop_load(_db(spark, base_dir, "service_records"))
+
+
+def parts_used_together(spark: SparkSession, base_dir: str, min_visits: int = 5) -> DataFrame:
+    return trends.parts_used_together(_db(spark, base_dir, "part_usage"), min_visits)
+
+
 # ---- derivation rules over whole tables ---------------------------------------
 
 

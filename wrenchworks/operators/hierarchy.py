@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from wrenchworks.session import cut_lineage
 
-# Rounds between lineage cuts of the pointer table.
-CHECKPOINT_EVERY = 4
-
 
 def management_chain(employees: DataFrame) -> DataFrame:
     """Per employee: the head at the top of their chain and the number of steps to it.
@@ -39,28 +36,20 @@ def management_chain(employees: DataFrame) -> DataFrame:
     total = staff.count()
     state = cut_lineage(start)
     reach = 1
-    rounds = 0
-    while reach <= total:
-        if state.where(~F.col("done")).limit(1).count() == 0:
-            break
+    while reach <= total and not state.where("not done").isEmpty():
+        # Finished employees only answer for others; they do not meet at their head's key again.
         nxt = state.select(
-            F.col("emp_id").alias("_p"),
-            F.col("ptr").alias("_pptr"),
-            F.col("dist").alias("_pdist"),
-            F.col("done").alias("_pdone"),
+            F.col("emp_id").alias("_p"), F.col("ptr").alias("_pptr"), F.col("dist").alias("_pdist"), F.col("done").alias("_pdone")
         )
-        jumped = state.join(nxt, state["ptr"] == nxt["_p"], "left")
-        head_reached = F.col("done")
-        state = jumped.select(
-            "emp_id",
-            F.when(head_reached, F.col("ptr")).otherwise(F.col("_pptr")).alias("ptr"),
-            F.when(head_reached, F.col("dist")).otherwise(F.col("dist") + F.col("_pdist")).alias("dist"),
-            F.when(head_reached, F.lit(True)).otherwise(F.col("_pdone")).alias("done"),
+        jumped = (
+            state.where("not done")
+            .join(nxt, F.col("ptr") == F.col("_p"), "left")
+            .select(
+                "emp_id", F.col("_pptr").alias("ptr"), (F.col("dist") + F.col("_pdist")).alias("dist"), F.col("_pdone").alias("done")
+            )
         )
+        state = cut_lineage(state.where("done").unionByName(jumped))
         reach *= 2
-        rounds += 1
-        if rounds % CHECKPOINT_EVERY == 0:
-            state = cut_lineage(state)
     return state.select(
         "emp_id",
         F.when(F.col("done"), F.col("ptr")).alias("top_manager_id"),

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wrenchworks.functions.columns import floor_div
+from wrenchworks.functions.columns import range_number
+from wrenchworks.operators.stock import seq_borders
 from wrenchworks.schema import TableSpec, edges_to
 
 # Target rows per numbering bucket in assign_keys.
@@ -34,13 +33,7 @@ def assign_keys(
         high_water = int(hw) if hw is not None else 0
     keyed = batch.where(F.col(key).isNotNull())
     fresh = batch.where(F.col(key).isNull())
-    stats = fresh.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0:
-        return batch
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    cut = fresh.withColumn("_b", floor_div(F.col(seq) - F.lit(lo), width))
+    cut = fresh.withColumn("_b", range_number(seq, seq_borders(fresh, seq, rows_per_bucket)))
     sizes = cut.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_b", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"))
@@ -77,15 +70,16 @@ def delete_set_null(
     """Delete parent rows by key and set every child reference to them to NULL.
 
     ``doomed`` holds the parent keys to delete (column named as the parent
-    key). Returns the remaining parents and the rewritten children; no
-    derived value is recomputed.
+    key). References inside the parent table itself, such as an employee's
+    manager, are set to NULL as well. Returns the remaining parents and the
+    rewritten children; no derived value is recomputed.
     """
     edges = edges_to(parent_table)
     pkey = edges[0].parent_key
     gone = doomed.select(pkey).where(F.col(pkey).isNotNull()).distinct()
     kept = parent.join(gone, pkey, "left_anti").select(*parent.columns)
     out = {}
-    for name, child in children.items():
+    for name, child in {parent_table: kept, **children}.items():
         df = child
         for fk in (e for e in edges if e.child == name):
             flag = f"_gone_{fk.column}"
@@ -94,7 +88,7 @@ def delete_set_null(
                 fk.column, F.when(F.col(f"{flag}_hit"), F.lit(None).cast("long")).otherwise(F.col(fk.column))
             )
         out[name] = df.select(*child.columns)
-    return kept, out
+    return out.pop(parent_table), out
 
 
 class KeyCollision(ValueError):
@@ -130,9 +124,9 @@ def cascade_key_update(
 
     new_parent = remap(parent, pkey).select(*parent.columns)
     out = {}
-    for name, child in children.items():
+    for name, child in {parent_table: new_parent, **children}.items():
         df = child
         for fk in (e for e in edges if e.child == name):
             df = remap(df, fk.column)
         out[name] = df.select(*child.columns)
-    return new_parent, out
+    return out.pop(parent_table), out

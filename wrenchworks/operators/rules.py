@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wrenchworks.functions.columns import (
     annual_salary,
     invoice_total,
+    taxed_cost,
     money,
     restocked,
     stock_value,
@@ -124,15 +125,20 @@ def compute_invoice_total(
     )
 
 
-def refresh_last_service(vehicles: DataFrame, new_records: DataFrame) -> DataFrame:
+def refresh_last_service(vehicles: DataFrame, new_records: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """After-insert rule: touched vehicles get the latest delivery date of their visits.
 
     A vehicle with at least one visit in ``new_records`` takes the greatest
-    delivery_date over those visits, NULL when all are NULL, whatever its
-    previous value. Other vehicles keep their date.
+    delivery_date over those visits and its visits ``stored`` earlier, NULL
+    when all are NULL, whatever its previous value. Other vehicles keep their
+    date.
     """
+    visits = new_records.where(F.col("vehicle_id").isNotNull()).select("vehicle_id", "delivery_date")
+    if stored is not None:
+        touched = visits.select("vehicle_id").distinct()
+        visits = visits.unionByName(stored.select("vehicle_id", "delivery_date").join(touched, "vehicle_id"))
     last = (
-        new_records.where(F.col("vehicle_id").isNotNull())
+        visits
         .groupBy("vehicle_id")
         .agg(F.max("delivery_date").alias("_last"))
         .withColumn("_hit", F.lit(True))
@@ -148,5 +154,10 @@ def refresh_last_service(vehicles: DataFrame, new_records: DataFrame) -> DataFra
 
 
 def invoices(payments: DataFrame, records: DataFrame) -> DataFrame:
-    """Payments with their derived invoice totals (stored totals are ignored)."""
-    return compute_invoice_total(payments, records)
+    """Payments with their derived invoice totals (stored totals are ignored), wide enough to be summed."""
+    costs = record_costs(records).withColumnRenamed("record_id", "_rid")
+    return (
+        payments.join(costs, payments["record_id"] == costs["_rid"], "left")
+        .withColumn("total_amount", taxed_cost())
+        .select(*payments.columns)
+    )

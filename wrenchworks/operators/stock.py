@@ -41,7 +41,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wrenchworks.functions.columns import ceil_div, floor_div, stock_value
+from wrenchworks.functions.columns import ceil_div, range_number, stock_value
 from wrenchworks.schema import LOT_SIZE, RESTOCK_THRESHOLD
 
 # The fold below runs in Python workers; ship it by value so executors do not
@@ -52,19 +52,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ROWS_PER_CHUNK = 1_000_000
 
 
-def with_seq_buckets(df: DataFrame, seq: str, rows_per_bucket: int = ROWS_PER_CHUNK) -> DataFrame:
-    """Add ``_bucket``: usage_seq cut into equal-width ranges of about ``rows_per_bucket`` rows.
+def seq_borders(df: DataFrame, seq: str, rows_per_bucket: int) -> list[int]:
+    """Values of ``seq`` that cut the rows into ranges of about ``rows_per_bucket``, however they are spread."""
+    n = df.agg(F.count(seq)).first()[0]
+    buckets = math.ceil(n / rows_per_bucket)
+    if buckets < 2:
+        return []
+    shares = [i / buckets for i in range(1, buckets)]
+    return sorted(set(df.agg(F.percentile_approx(seq, shares, max(10_000, 20 * buckets))).first()[0]))
 
-    The bucket width comes from one small aggregate (min, max, count), so the
-    buckets are deterministic and can be recomputed after a lost executor.
-    """
-    stats = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi"), F.count(seq).alias("n")).first()
-    if stats is None or stats["n"] == 0:
-        return df.withColumn("_bucket", F.lit(0).cast("long"))
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return df.withColumn("_bucket", floor_div(F.col(seq) - F.lit(lo), width))
+
+def with_seq_buckets(df: DataFrame, seq: str, rows_per_bucket: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Add ``_bucket``: usage_seq cut into ranges of about ``rows_per_bucket`` rows."""
+    return df.withColumn("_bucket", range_number(seq, seq_borders(df, seq, rows_per_bucket)))
 
 
 def chunk_offsets(u: DataFrame, opening: DataFrame) -> DataFrame:

@@ -184,7 +184,8 @@ def _step(spark: SparkSession, path: str, build) -> DataFrame:
 def rebuild_workshop_snapshot(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Rebuild every derived table and report from the raw tables, in dependency order.
 
-    Order: clean rows (dangling references and broken rules quarantined), pay
+    Order: rows judged (those with dangling references or broken rules are
+    quarantined with their reasons, beside the clean ones), pay
     changes into salaries, stock changes into parts, odometers stamped on
     visits, last service dates on vehicles, invoice totals, stock consumed by
     usage in usage_seq order, then the reports. Each step writes a snapshot
@@ -194,15 +195,18 @@ def rebuild_workshop_snapshot(spark: SparkSession, base_dir: str, run_dir: str |
     """
     run_dir = _run_dir(spark, "rebuild_workshop_snapshot", run_dir)
     raw = load_workshop(spark, base_dir, TABLES)
-    clean = {}
+    clean, quarantined = {}, {}
     for name, spec in TABLES.items():
         parents = {fk.column: raw[fk.parent] for fk in integrity.edges_of(name)}
 
-        def build(name=name, spec=spec, parents=parents):
-            flagged = integrity.flag_rows(raw[name], spec, integrity.validation_rules(name), parents)
-            return flagged.where(F.size("_reasons") == 0).select(*spec.columns)
+        def judge(name=name, spec=spec, parents=parents):
+            return integrity.flag_rows(raw[name], spec, integrity.validation_rules(name), parents).select(
+                *spec.columns, "_reasons"
+            )
 
-        clean[name] = _step(spark, f"{run_dir}/clean/{name}", build)
+        judged = _step(spark, f"{run_dir}/judged/{name}", judge)
+        clean[name] = judged.where(F.size("_reasons") == 0).select(*spec.columns)
+        quarantined[name] = judged.where(F.size("_reasons") > 0)
     db = Workshop(clean)
     derived = {}
     derived["employees"] = _step(
@@ -235,7 +239,7 @@ def rebuild_workshop_snapshot(spark: SparkSession, base_dir: str, run_dir: str |
         published[name].createOrReplaceTempView(name)
     log = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(step).alias("step"), F.lit(name).alias("table_name"), "row_count")
-        for step, tables in (("clean", clean), ("derived", derived))
+        for step, tables in (("clean", clean), ("quarantined", quarantined), ("derived", derived))
         for name, df in tables.items()
     ]
     log += [

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wrenchworks.functions.columns import (
-    annual_salary,
     exact_mean,
     folded,
     is_pending,
@@ -20,6 +19,7 @@ from wrenchworks.functions.columns import (
     normalized,
     sum_to,
     visit_cost,
+    yearly_pay,
 )
 from wrenchworks.plans.reports import invoiced
 from wrenchworks.sources.tables import Workshop
@@ -189,7 +189,7 @@ def total_service_amount(db: Workshop) -> DataFrame:
 
 
 def total_salary_expenditure(db: Workshop) -> DataFrame:
-    return db.employees.agg(sum_to(annual_salary("hourly_pay")).alias("total_salary_expenditure"))
+    return db.employees.agg(sum_to(yearly_pay("hourly_pay")).alias("total_salary_expenditure"))
 
 
 def customer_account_summary(db: Workshop) -> DataFrame:

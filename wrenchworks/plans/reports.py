@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wrenchworks.functions.columns import annual_salary, folded, invoice_total, sum_to, visit_cost
+from wrenchworks.functions.columns import folded, money, sum_to, taxed_cost, visit_cost, yearly_pay
 from wrenchworks.operators.rules import invoices
 from wrenchworks.sources.tables import Workshop
 
@@ -93,7 +93,7 @@ def team_salary_split_up(db: Workshop) -> DataFrame:
     per_team = (
         db.employees.where(F.col("team_id").isNotNull())
         .groupBy("team_id")
-        .agg(sum_to(annual_salary("hourly_pay")).alias("total_salary"))
+        .agg(sum_to(yearly_pay("hourly_pay")).alias("total_salary"))
     )
     return per_team.join(team_names(db), "team_id").select("team_id", "team_name", "total_salary")
 
@@ -143,7 +143,7 @@ def team_paid(db: Workshop) -> DataFrame:
     """
     rec = db.service_records.select("record_id", "service_cost", "material_cost")
     pays = db.payments.where(F.col("record_id").isNotNull()).select("record_id")
-    on_visit = pays.join(rec, "record_id").select("record_id", invoice_total().alias("_total"))
+    on_visit = pays.join(rec, "record_id").select("record_id", taxed_cost().alias("_total"))
     per_record = on_visit.groupBy("record_id").agg(F.sum("_total").alias("_paid"))
     weighted = per_record.join(_usage_per_record_team(db), "record_id")
     per_team = weighted.groupBy("team_id").agg(

@@ -257,6 +257,13 @@ TABLES: dict[str, TableSpec] = {
 }
 
 # The nine tables of the workshop itself (without the two change feeds).
+# Tables that reports may read but that loading and validation leave alone.
+ODOMETER_READINGS = TableSpec(
+    "odometer_readings",
+    _schema(("record_id", LongType()), ("odometer_reading", KMS)),
+    key="record_id",
+)
+
 CORE_TABLES = (
     "teams",
     "employees",

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wrenchworks.schema import CORE_TABLES, TABLES, TableSpec
+from wrenchworks.schema import CORE_TABLES, ODOMETER_READINGS, TABLES, TableSpec
 
 
 class SchemaMismatch(ValueError):
@@ -51,7 +51,7 @@ def schema_problems(spark: SparkSession, path: str, spec: TableSpec) -> list[str
 
 def read_table(spark: SparkSession, base_dir: str, name: str, check: bool = True) -> DataFrame:
     """Read one raw table with its declared schema, failing on schema drift."""
-    spec = TABLES[name]
+    spec = ODOMETER_READINGS if name == ODOMETER_READINGS.name else TABLES[name]
     path = table_path(base_dir, name)
     if check:
         problems = schema_problems(spark, path, spec)
