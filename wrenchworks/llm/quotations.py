@@ -10,9 +10,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wrenchworks.llm.components import connected_components
 from wrenchworks.llm.numbering import number_rows
 from wrenchworks.llm.staging import stage_table
+from wrenchworks.operators.hierarchy import management_chain
 
 QUOTE = re.compile(r"(?:>[ \t]?)+")
 
@@ -84,7 +84,9 @@ def link_quotations(messages: DataFrame, id_col: str, scope_col: str, role_col:
         .agg(F.max_by("source", F.struct("count", "source")).alias("reply_to"))
     )
     replies = stage_table(replies, "replies")
-    threads = connected_components(replies, "id", "reply_to").withColumnRenamed("node", "id")
+    # Every message answers one other at most, so threads are chains that end at their first message.
+    answers = parsed.select("id").join(replies, "id", "left").select(F.col("id").alias("emp_id"), F.col("reply_to").alias("mng_id"))
+    threads = management_chain(answers).select(F.col("emp_id").alias("id"), F.col("top_manager_id").alias("first"))
     role = F.coalesce("role", F.lit(""))
     placed = (
         parsed.drop("lines")
@@ -93,7 +95,7 @@ def link_quotations(messages: DataFrame, id_col: str, scope_col: str, role_col:
         .select(
             F.col("id").alias(id_col),
             F.col("scope").alias(scope_col),
-            F.coalesce("component", "id").alias("conversation"),
+            F.coalesce("first", "id").alias("conversation"),
             "reply_to",
             "text",
             F.concat(F.lit("<|"), role, F.lit("|>\n"), F.col("text"), F.lit("\n")).alias("turn"),
