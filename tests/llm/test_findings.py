@@ -143,6 +143,20 @@ def test_mix_meets_its_targets(spark):
     assert min(r.copies for r in mixed) >= 1
 
 
+def test_clean_texts_stay_beside_an_unwanted_domain(spark):
+    """A tenth of the clean texts is labelled unwanted by mistake, so all of them look a little unwanted."""
+    rows = made_up_corpus(1500)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, tongue string, grade int")
+    labelled = docs.where("doc_id < 700").selectExpr("doc_id", "if(grade = 0 or doc_id % 10 = 0, 'bad', tongue) as tongue")
+    targets = {"an": 0.5, "be": 0.3, "ce": 0.2, "bad": 0.0}
+    mixed = mix_domains(docs, labelled, "doc_id", "text", "tongue", targets).collect()
+    clean = [r for r in mixed if r.domains["bad"] <= 0.5]
+    assert np.mean([r.domains["bad"] for r in clean]) > 0.02
+    assert min(r.copies for r in clean) >= 1
+    assert max(r.copies for r in mixed if r.domains["bad"] > 0.5) == 0
+    assert np.mean([(r.copies == 0) == (r.grade == 0) for r in mixed]) > 0.95
+
+
 def test_without_labels_or_rows(spark):
     docs = documents(spark, ["a b", None])
     none = docs.where("false").selectExpr("doc_id", "1 as grade", "'an' as domain")

@@ -31,10 +31,11 @@ def mix_domains(
 
     ``labelled`` holds ``id_col`` and ``domain_col`` for some documents. A
     classifier fitted on at most ``labelled_rows`` of them predicts how much of
-    each domain a document belongs to. Projected gradient descent then finds
-    rates from 0 to ``most`` whose expected token totals by domain come closest
-    to the targets by relative error. The mix is as large as it takes for no
-    wanted domain to lose text; a domain with target 0 is left out.
+    each domain a document belongs to. A document that belongs to domains with
+    target 0 by more than half gets rate 0. For the others, projected gradient
+    descent finds rates from 1 to ``most`` whose expected token totals by wanted
+    domain come closest to the targets by relative error, so none of them is
+    lost.
 
     Returns the columns of ``docs`` with ``domains`` (the membership by domain),
     ``tokens`` (words), ``rate`` and ``copies``, a whole number with the rate as
@@ -61,11 +62,14 @@ def mix_domains(
 
     described = docs.withColumn("_found", describe(F.col(text_col)))
     alike = described.groupBy(F.col("_found.domains").alias("domains")).agg(F.sum("_found.tokens").alias("tokens"))
-    steps = fit_rates(stage_table(alike, "domain-totals"), np.array([targets[n] for n in names]), most)
+    shares = np.array([targets[n] for n in names])
+    steps = fit_rates(stage_table(alike, "domain-totals"), shares, most)
 
     @F.pandas_udf("double")
     def rate(domains: pd.Series) -> pd.Series:
-        return pd.Series(rates(np.stack(domains.to_numpy()) / STEPS, steps, most) if len(domains) else [], dtype=float)
+        if not len(domains):
+            return pd.Series([], dtype=float)
+        return pd.Series(rates(*among_wanted(np.stack(domains.to_numpy()) / STEPS, shares > 0), steps, most))
 
     chance = F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) / F.lit(1 << 20)
     members: list[Column] = [x for i, n in enumerate(names) for x in (F.lit(n), F.col("_found.domains")[i] / STEPS)]
@@ -83,27 +87,39 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def rates(domains: np.ndarray, steps: list[np.ndarray], most: float) -> np.ndarray:
-    """Rates after the given gradient steps from 1, each projected back between 0 and ``most``."""
+def among_wanted(domains: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Memberships by wanted domain, with sum 1, and whether at most half of the document belongs to the others."""
+    inside = domains[:, wanted]
+    whole = np.maximum(inside.sum(axis=1, keepdims=True), 1 / STEPS)
+    return inside / whole, domains[:, ~wanted].sum(axis=1) <= 0.5
+
+
+def rates(domains: np.ndarray, kept: np.ndarray, steps: list[np.ndarray], most: float) -> np.ndarray:
+    """Rates after the given gradient steps from 1, each projected back between 1 and ``most``; 0 if not ``kept``."""
     rate = np.ones(len(domains))
     for step in steps:
-        rate = np.clip(rate - domains @ step, 0, most)
-    return rate
+        rate = np.clip(rate - domains @ step, 1, most)
+    return rate * kept
 
 
 def fit_rates(alike: DataFrame, shares: np.ndarray, most: float, rounds: int = 40, close: float = 0.002) -> list[np.ndarray]:
     """Gradient steps by domain whose :func:`rates` bring the token totals of ``alike`` to the target shares.
 
+    Steps and totals are by wanted domain, those with a share above 0.
+
     Only the totals by domain pass through the driver. A document's rate
     follows from its domains and the steps so far, so no state is kept.
     """
+    wanted = shares > 0
+    shares = shares[wanted]
 
     def totals(steps: list[np.ndarray]) -> np.ndarray:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(len(shares))
             for b in batches:
-                domains = b["domains"].flatten().to_numpy().reshape(b.num_rows, -1) / STEPS
-                total += (b["tokens"].to_numpy() * rates(domains, steps, most)) @ domains if b.num_rows else 0
+                if b.num_rows:
+                    domains, kept = among_wanted(b["domains"].flatten().to_numpy().reshape(b.num_rows, -1) / STEPS, wanted)
+                    total += (b["tokens"].to_numpy() * rates(domains, kept, steps, most)) @ domains
             yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], ["at", "total"])
 
         found = np.zeros(len(shares))
@@ -114,8 +130,7 @@ def fit_rates(alike: DataFrame, shares: np.ndarray, most: float, rounds: int = 4
     there = now = totals([])
     if not there.sum():
         return []
-    wanted = shares > 0
-    size = 1.01 * (there[wanted] / shares[wanted]).max()  # a little more, so that rounding thins no domain
+    size = 1.01 * (there / shares).max()  # a little more, so that rounding thins no domain
     scale = np.maximum(there, 1e-3 * there.sum())
     steps: list[np.ndarray] = []
     while len(steps) < rounds and (np.abs(now - size * shares) / scale).max() > close:
