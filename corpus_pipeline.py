@@ -15,16 +15,27 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return graded.where("tail_probability >= 0.5").select(docs.columns)
 
 
+def number_documents(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a number of its own for every document, whatever its id; written, so that it stays the same."""
+    return stage_table(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of equal texts."""
-    kept = exact.group_equal_texts(docs, "doc_id", "text").where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one document of every group of equal texts, also where ids are missing or repeated."""
+    numbered = number_documents(docs)
+    # Known ids come first, so that they are preferred among texts of one length.
+    place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row").alias("place")
+    kept = exact.group_equal_texts(numbered.select(place, "text"), "place", "text").where("kept").select("place._row")
+    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    grouped = simhash.group_near_texts(docs, "doc_id", "text", shingle=4, max_bits=4)
-    return docs.join(grouped.where("doc_id = component_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of every near-duplicate group, one without id only if no other has one."""
+    numbered = number_documents(docs)
+    grouped = simhash.group_near_texts(numbered, "_row", "text", shingle=4, max_bits=4)
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = grouped.join(numbered.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(place).alias("first"))
+    return numbered.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
