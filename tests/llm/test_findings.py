@@ -132,10 +132,11 @@ def test_grades_of_unseen_texts(spark):
     assert all(0 <= r.expected_grade <= 2 for r in unseen)
 
 
-def test_mix_meets_its_targets(spark):
+@pytest.mark.parametrize("targets", [{"an": 0.5, "be": 0.3, "ce": 0.2}, {"an": 0.3, "be": 0.3, "ce": 0.4}])
+def test_mix_meets_its_targets(spark, targets):
+    """The second mix needs the rarest language about eight times."""
     rows = made_up_corpus(1500)
     docs = spark.createDataFrame([*rows, (9999, None, None, None)], "doc_id long, text string, tongue string, grade int")
-    targets = {"an": 0.5, "be": 0.3, "ce": 0.2}
     mixed = mix_domains(docs, docs.where("doc_id < 700"), "doc_id", "text", "tongue", targets).collect()
     assert len(mixed) == len(rows) + 1
     total = {t: sum(r.tokens * r.copies for r in mixed if r.tongue == t) for t in targets}

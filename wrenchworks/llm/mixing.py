@@ -24,7 +24,6 @@ def mix_domains(
     text_col: str,
     domain_col: str,
     targets: dict[str, float],
-    most: float = 4.0,
     labelled_rows: int = 16_000,
 ) -> DataFrame:
     """Give every document the rate at which it enters a mix with the ``targets`` shares of tokens.
@@ -33,9 +32,9 @@ def mix_domains(
     classifier fitted on at most ``labelled_rows`` of them predicts how much of
     each domain a document belongs to. A document that belongs to domains with
     target 0 by more than half gets rate 0. For the others, projected gradient
-    descent finds rates from 1 to ``most`` whose expected token totals by wanted
+    descent finds rates of at least 1 whose expected token totals by wanted
     domain come closest to the targets by relative error, so none of them is
-    lost.
+    lost. A rare domain is repeated as often as its target asks for.
 
     Returns the columns of ``docs`` with ``domains`` (the membership by domain),
     ``tokens`` (words), ``rate`` and ``copies``, a whole number with the rate as
@@ -63,13 +62,13 @@ def mix_domains(
     described = docs.withColumn("_found", describe(F.col(text_col)))
     alike = described.groupBy(F.col("_found.domains").alias("domains")).agg(F.sum("_found.tokens").alias("tokens"))
     shares = np.array([targets[n] for n in names])
-    steps = fit_rates(stage_table(alike, "domain-totals"), shares, most)
+    steps = fit_rates(stage_table(alike, "domain-totals"), shares)
 
     @F.pandas_udf("double")
     def rate(domains: pd.Series) -> pd.Series:
         if not len(domains):
             return pd.Series([], dtype=float)
-        return pd.Series(rates(*among_wanted(np.stack(domains.to_numpy()) / STEPS, shares > 0), steps, most))
+        return pd.Series(rates(*among_wanted(np.stack(domains.to_numpy()) / STEPS, shares > 0), steps))
 
     chance = F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) / F.lit(1 << 20)
     members: list[Column] = [x for i, n in enumerate(names) for x in (F.lit(n), F.col("_found.domains")[i] / STEPS)]
@@ -94,15 +93,15 @@ def among_wanted(domains: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, n
     return inside / whole, domains[:, ~wanted].sum(axis=1) <= 0.5
 
 
-def rates(domains: np.ndarray, kept: np.ndarray, steps: list[np.ndarray], most: float) -> np.ndarray:
-    """Rates after the given gradient steps from 1, each projected back between 1 and ``most``; 0 if not ``kept``."""
+def rates(domains: np.ndarray, kept: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
+    """Rates after the given gradient steps from 1, each projected back to at least 1; 0 if not ``kept``."""
     rate = np.ones(len(domains))
     for step in steps:
-        rate = np.clip(rate - domains @ step, 1, most)
+        rate = np.maximum(rate - domains @ step, 1)
     return rate * kept
 
 
-def fit_rates(alike: DataFrame, shares: np.ndarray, most: float, rounds: int = 40, close: float = 0.002) -> list[np.ndarray]:
+def fit_rates(alike: DataFrame, shares: np.ndarray, rounds: int = 40, close: float = 0.002) -> list[np.ndarray]:
     """Gradient steps by domain whose :func:`rates` bring the token totals of ``alike`` to the target shares.
 
     Steps and totals are by wanted domain, those with a share above 0.
@@ -119,7 +118,7 @@ def fit_rates(alike: DataFrame, shares: np.ndarray, most: float, rounds: int = 4
             for b in batches:
                 if b.num_rows:
                     domains, kept = among_wanted(b["domains"].flatten().to_numpy().reshape(b.num_rows, -1) / STEPS, wanted)
-                    total += (b["tokens"].to_numpy() * rates(domains, kept, steps, most)) @ domains
+                    total += (b["tokens"].to_numpy() * rates(domains, kept, steps)) @ domains
             yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], ["at", "total"])
 
         found = np.zeros(len(shares))
