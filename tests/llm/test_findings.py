@@ -110,6 +110,25 @@ def test_quotes_lead_to_their_messages(spark):
     assert len(rows) == 6 and rows[2].text == "Hi" and rows[3].turn == "<|user|>\nThanks\n"
 
 
+def answered(spark, said):
+    """What each message answers; the messages are made up, with ids from 1."""
+    messages = spark.createDataFrame([(i, "a", "user", t) for i, t in enumerate(said, 1)], "id long, list string, role string, text string")
+    return [r.reply_to for r in link_quotations(messages.repartition(3), "id", "list", "role", "text").orderBy("id").collect()]
+
+
+def test_recurring_lines_lead_to_the_right_message(spark):
+    assert answered(spark, ["ok", "x", "ok", "> ok"]) == [None, None, None, 3]
+    deeper = ["meet?", "> meet?\nok", "eat?", "> eat?\nok", "> > meet?\n> ok\nfine"]
+    assert answered(spark, deeper) == [None, 1, None, 3, 2]
+    shortened = ["hi\nthe plan\nbye", "hi\nother", "> hi\n> the plan\nyes", "> hi\n> ok\n> ok", "hi"]
+    assert answered(spark, shortened) == [None, None, 1, 2, None]
+
+
+def test_every_recurring_message_can_be_answered(spark):
+    said = [t for i in range(300) for t in ("ok", f"> ok\nanswer {i}")]
+    assert answered(spark, said) == [None if i % 2 == 0 else i for i in range(600)]
+
+
 def made_up_corpus(n):
     """Texts of three invented languages, some of them with words that mark them as bad."""
     rng = random.Random(8)
