@@ -92,6 +92,16 @@ def test_numbers_that_run_together_are_told_apart(spark):
     assert rows.where(f"doc_id = {len(alone)}").first().spans == "card:2:18,card:19:35"
 
 
+@pytest.mark.parametrize("company", [[], ["+1 (212) 555-0100"] * 5 + ["4539578763621487", "12-212-555-0100-7"] * 30])
+def test_national_numbers_are_found_in_any_company(spark, company):
+    """Many invented phone numbers without a plus sign, alone and among other numbers."""
+    texts = ["call (212) 555-0100 now", "call 212-555-0100."] * 30 + ["x 212-555-0100 212-555-0101 y"]
+    rows = find_personal_data(documents(spark, texts + [f"see {c} there" for c in company]), "doc_id", "text").collect()
+    spans = {r.doc_id: r.spans for r in rows}
+    assert [spans[i] for i in range(61)] == ["phone:5:19", "phone:5:17"] * 30 + ["phone:2:14,phone:15:27"]
+    assert all(spans[i] in ("", "phone:4:21") for i in range(61, len(texts + company)))
+
+
 def test_quotes_lead_to_their_messages(spark):
     assert parse_quotes("> > old\n> new\nmine\n\n> more") == ("mine", [(2, "old"), (1, "new"), (0, "mine"), (1, "more")])
     said = [

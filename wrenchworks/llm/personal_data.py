@@ -28,18 +28,25 @@ PATTERNS = {
 # What a generator's candidates are, if they are personal data.
 PROPOSES = {"run": "card", "fours": "card", "dialled": "phone"}
 
-FEATURES = ["generator", "digits", "luhn", "groups", "plus", "left", "right"]
+# A phone number without its country code, and one whose separators show that it is one.
+NATIONAL = r"(?:\([0-9]{3}\)|[0-9]{3})[\x20.-]?[0-9]{3}[\x20.-][0-9]{4}$"
+CLEAR_NATIONAL = r"^(?:\([0-9]{3}\)[\x20.-]?[0-9]{3}[\x20.-]|[0-9]{3}([\x20.-])[0-9]{3}\1)[0-9]{4}$"
+
+FEATURES = ["generator", "digits", "luhn", "groups", "left", "right"]
 
 
 def find_personal_data(docs: DataFrame, id_col: str, text_col: str, precision: float = 0.9) -> DataFrame:
     """Find e-mail and IP addresses, card and phone numbers in every text.
 
-    Matches of the four formats that pass their checks are always reported. A
+    Matches of the four formats that pass their checks are always reported, and
+    so are phone numbers without a country code, such as 212-555-0100, that
+    stand apart from other digits and overlap no such match. A
     format's match can swallow two things that stand side by side, and then
     fails for having too many digits. So narrower patterns propose overlapping
     candidates, and gradient-boosted trees judge them by format and context.
-    The trees learn from candidates whose nature is clear: those that coincide
-    with a reported match, and those that lie in no such over-long match. Per
+    The trees learn from candidates whose nature is clear: right are those that
+    are reported anyway, wrong are card numbers that fail their check digit and
+    phone numbers that go on as a longer number. Per
     kind, the lowest score with at least ``precision`` on them is the
     threshold.
 
@@ -50,6 +57,12 @@ def find_personal_data(docs: DataFrame, id_col: str, text_col: str, precision: f
     """
     digits = F.regexp_replace("value", "[^0-9]", "")
     n = F.length(digits)
+    dialled = F.col("kind") == "dialled"
+    apart = ~F.col("before").rlike(r"[0-9+][\x20().-]?$") & ~F.col("after").rlike(r"^[\x20.-]?[0-9]")
+    goes_on = F.col("before").rlike(r"[0-9]{4}[.-]$") | F.col("after").rlike(r"^[.-][0-9]")
+    has_check_digit = F.when(n.between(12, 19), luhn(digits)).otherwise(False)
+    # Numbers with and without a country code look the same to the trees.
+    shape = F.when(dialled, F.regexp_extract("value", NATIONAL, 0)).otherwise(F.col("value"))
     passes = (
         F.when(F.col("kind") == "email", True)
         .when(F.col("kind") == "ip", F.col("value").rlike(r"^(?:0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.|$)){4}$"))
@@ -67,10 +80,11 @@ def find_personal_data(docs: DataFrame, id_col: str, text_col: str, precision: f
             F.coalesce(passes, F.lit(False)).alias("is_base"),
             (F.col("kind").isin("card", "phone") & (n > F.when(F.col("kind") == "card", 19).otherwise(15))).alias("too_long"),
             F.coalesce(*(F.when(F.col("kind") == k, float(i)) for i, k in enumerate(PROPOSES))).alias("generator"),
-            F.least(n, F.lit(20)).cast("double").alias("digits"),
-            F.when(n.between(12, 19), luhn(digits)).otherwise(False).cast("double").alias("luhn"),
-            F.least(F.size(F.split("value", "[^0-9]+")), F.lit(9)).cast("double").alias("groups"),
-            F.col("value").startswith("+").cast("double").alias("plus"),
+            F.coalesce(dialled & F.col("value").rlike(CLEAR_NATIONAL) & apart, F.lit(False)).alias("is_clear"),
+            F.when(dialled, goes_on).otherwise(False).alias("goes_on"),
+            F.when(dialled, 10).otherwise(F.least(n, F.lit(20))).cast("double").alias("digits"),
+            F.when(dialled, False).otherwise(has_check_digit).cast("double").alias("luhn"),
+            F.least(F.size(F.split(shape, "[^0-9]+")), F.lit(9)).cast("double").alias("groups"),
             character_class(F.right("before", F.lit(1))).alias("left"),
             character_class(F.left("after", F.lit(1))).alias("right"),
         ),
@@ -100,7 +114,7 @@ def character_class(c: Column) -> Column:
 
 
 def _judged(found: DataFrame, precision: float) -> DataFrame:
-    """Candidates that the trees accept and that overlap no reported match."""
+    """Candidates that are clear or that the trees accept, and that overlap no reported match."""
     same = Window.partitionBy("row", "start", "end")
     before = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(1, Window.unboundedFollowing)
@@ -113,18 +127,24 @@ def _judged(found: DataFrame, precision: float) -> DataFrame:
         .withColumn("taken", F.col("taken") | F.coalesce(F.min(F.when(base, F.col("start"))).over(after) < F.col("end"), F.lit(False)))
         .where("generator is not null")
     )
+    clear = F.col("is_clear") & ~F.col("taken") & ~F.col("swallowed")
+    a_card = F.col("generator") < list(PROPOSES).index("dialled")
+    wrong = F.when(a_card, F.col("luhn") == 0).otherwise(F.col("goes_on") & ~F.col("swallowed"))
     # Features take few values each, so all candidates come down to a small table of different ones.
     different = stage_table(
         candidates.groupBy(*FEATURES).agg(
-            F.count(F.when(F.col("known"), 1)).cast("double").alias("right_ones"),
-            F.count(F.when(~F.col("known") & ~F.col("swallowed"), 1)).cast("double").alias("wrong_ones"),
+            F.count(F.when(F.col("known") | clear, 1)).cast("double").alias("right_ones"),
+            F.count(F.when(~F.col("known") & ~clear & wrong, 1)).cast("double").alias("wrong_ones"),
         ),
         "candidate-features",
     )
-    scored = _scores(different, precision)
-    if scored is None:
-        return candidates.where("false")
-    chosen = candidates.where("not taken and not known").join(F.broadcast(scored), FEATURES)
+    accepted = _accepted(different, precision).withColumn("accepted", F.lit(True))
+    chosen = (
+        candidates.withColumn("clear", clear)
+        .where("not taken and not known")
+        .join(F.broadcast(accepted), FEATURES, "left")
+        .where("clear or accepted")
+    )
     kind = F.element_at(F.array(*map(F.lit, PROPOSES.values())), (F.col("generator") + 1).cast("int"))
     return (
         chosen.withColumn("reach", F.max("end").over(before))
@@ -133,11 +153,16 @@ def _judged(found: DataFrame, precision: float) -> DataFrame:
     )
 
 
-def _scores(different: DataFrame, precision: float) -> DataFrame | None:
-    """The feature rows that boosted trees accept; None if the clear candidates are all right or all wrong."""
+def _accepted(different: DataFrame, precision: float) -> DataFrame:
+    """The feature rows that boosted trees accept.
+
+    Without wrong examples there is nothing to tell apart, and all rows of the
+    generators with right ones are accepted; without right ones, none is.
+    """
     right, wrong = different.agg(F.sum("right_ones"), F.sum("wrong_ones")).first()
     if not right or not wrong:
-        return None
+        proven = F.sum("right_ones").over(Window.partitionBy("generator"))
+        return different.withColumn("proven", proven).where("proven > 0").select(*FEATURES)
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(different.coalesce(1))
     clear = rows.select("features", F.lit(1.0).alias("label"), F.col("right_ones").alias("weight")).unionByName(
         rows.select("features", F.lit(0.0).alias("label"), F.col("wrong_ones").alias("weight"))
@@ -146,6 +171,6 @@ def _scores(different: DataFrame, precision: float) -> DataFrame | None:
     model = trees.fit(clear.where("weight > 0").coalesce(1))
     scored = model.transform(rows).withColumn("score", vector_to_array("probability")[1])
     best_first = Window.partitionBy("generator").orderBy(F.desc("score"))
-    share = F.sum("right_ones").over(best_first) / F.sum(F.col("right_ones") + F.col("wrong_ones")).over(best_first)
+    share = F.try_divide(F.sum("right_ones").over(best_first), F.sum(F.col("right_ones") + F.col("wrong_ones")).over(best_first))
     threshold = F.min(F.when(F.col("share") >= precision, F.col("score"))).over(Window.partitionBy("generator"))
     return scored.withColumn("share", share).withColumn("threshold", threshold).where("score >= threshold").select(*FEATURES)
