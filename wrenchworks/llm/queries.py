@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wrenchworks.llm import (
     credentials,
     exact,
+    language,
     mixing,
     packing,
     personal_data,
@@ -100,3 +101,11 @@ def fingerprint_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
 def find_private(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's e-mail and IP addresses, card and phone numbers, by position."""
     return personal_data.find_personal_data(read(spark, base_dir, "documents"), "doc_id", "text")
+
+
+def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's predicted language, learned from four fifths of those whose language is known."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read(spark, base_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    found = language.predict_languages(docs.drop("lang"), docs.where("not held_out"), "doc_id", "text", "lang")
+    return found.select("doc_id", "held_out", "lang_pred", "score")
