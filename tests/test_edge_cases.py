@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from workshop_samples import D, make_db
-from wrenchworks.operators import keys, rules, stock
+from wrenchworks.operators import keys, rules
 from wrenchworks.operators.hierarchy import management_chain
 from wrenchworks.operators.integrity import check_domains, check_foreign_keys, check_not_null, check_unique
+from wrenchworks.operators.ranges import cut_ranges
 from wrenchworks.operators.stock import consume_stock
 from wrenchworks.plans import queries, reports
 from wrenchworks.schema import VEHICLES
@@ -349,7 +350,7 @@ def test_very_large_amounts_can_be_summed(spark):
 
 def test_a_far_off_position_leaves_chunks_even(spark):
     usage = spark.createDataFrame([(i,) for i in range(1000)] + [(10**15,)], "usage_seq long")
-    sizes = [r["count"] for r in stock.with_seq_buckets(usage, "usage_seq", 100).groupBy("_bucket").count().collect()]
+    sizes = [r["count"] for r in cut_ranges(usage, ["usage_seq"], 100).groupBy("_range").count().collect()]
     assert len(sizes) >= 10 and max(sizes) <= 110
 
 

@@ -116,15 +116,6 @@ def month_start(d: str | Column) -> Column:
     return F.trunc(col(d), "month")
 
 
-def range_number(c: str | Column, borders: list[int]) -> Column:
-    """How many of the ascending ``borders`` a value reaches, found by halving them."""
-    if not borders:
-        return F.lit(0).cast("long")
-    middle = len(borders) // 2
-    above = range_number(c, borders[middle + 1 :]) + F.lit(middle + 1)
-    return F.when(col(c) >= F.lit(borders[middle]), above).otherwise(range_number(c, borders[:middle]))
-
-
 def floor_div(a: Column, n: int) -> Column:
     """Exact floor division of a long by a positive constant, as a long."""
     a = a.cast("long")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wrenchworks.operators import hierarchy, rules, stock
+from wrenchworks.operators import hierarchy, histories, rules, stock
 from wrenchworks.plans import queries as q
 from wrenchworks.plans import reports as r
 from wrenchworks.plans import trends
@@ -38,10 +38,12 @@ from wrenchworks.plans.maintenance import (
     check_not_null,
     check_unique,
     delete_vehicles_set_null,
+    employee_history,
     publish_reports,
     rebuild_workshop_snapshot,
     renumber_vehicle_keys,
 )
+from wrenchworks.plans.updates import append_service_records, append_vehicles, close_open_visits, update_tables
 from wrenchworks.streaming.jobs import (
     stream_invoice_totals,
     stream_last_service,
@@ -340,3 +342,18 @@ def low_stock_parts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def restock_lots(spark: SparkSession, base_dir: str) -> DataFrame:
     return _consumed(spark, base_dir).where(F.col("lots") > 0).select("part_id", "lots")
+
+
+def stock_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    db = _db(spark, base_dir, "spare_parts", "part_usage")
+    return stock.stock_ledger(db.spare_parts, db.part_usage)
+
+
+def stock_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    db = _db(spark, base_dir, "spare_parts", "part_usage", "part_stock_changes")
+    return stock.stock_reconciliation(db.spare_parts, db.part_usage, db.part_stock_changes)
+
+
+def part_cost_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    db = _db(spark, base_dir, "spare_parts", "part_usage", "part_stock_changes")
+    return histories.part_cost_by_month(db.part_usage, db.spare_parts, db.part_stock_changes)

@@ -189,12 +189,14 @@ def flag_rows(
     parents: Mapping[str, DataFrame] | None = None,
     unique_key: bool = True,
     required: Iterable[str] | None = None,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Attach ``_reasons``: the rules each row breaks, as ``rule:column`` strings.
 
     ``parents`` maps a foreign-key column to a DataFrame of its parent rows;
     edges without an entry are not checked. Unique checks mark every row
-    carrying a colliding value (keys exactly, text ignoring case and accents).
+    carrying a colliding value (keys exactly, text ignoring case and accents),
+    and also rows whose value is taken in ``stored``, the rows already there.
     """
     rules = set(rules)
     reasons: list[Column] = []
@@ -238,8 +240,14 @@ def flag_rows(
                 .groupBy(key_of(c).alias(flag))
                 .agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1)
-                .select(flag, F.lit(True).alias(f"{flag}_hit"))
+                .select(flag)
             )
+            if stored is not None:
+                # Joined with the values of the batch first, so that few stored ones go on.
+                asked = df.select(key_of(c).alias("_asked")).distinct()
+                taken = stored.select(key_of(c).alias(flag))
+                dups = dups.union(taken.join(asked, taken[flag] == asked["_asked"], "left_semi")).distinct()
+            dups = dups.withColumn(f"{flag}_hit", F.lit(True))
             out = out.join(dups, key_of(c) == dups[flag], "left")
             reasons.append(F.when(F.col(f"{flag}_hit"), F.lit(f"{UNIQUE}:{c}")))
     found = F.array_compact(F.array(*reasons)) if reasons else F.array().cast("array<string>")

@@ -2,48 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wrenchworks.functions.columns import range_number
-from wrenchworks.operators.stock import seq_borders
+from wrenchworks.operators.ranges import ROWS_PER_RANGE, number_rows
 from wrenchworks.schema import TableSpec, edges_to
 
-# Target rows per numbering bucket in assign_keys.
-ROWS_PER_BUCKET = 1_000_000
-
 
 def assign_keys(
     batch: DataFrame,
     key: str,
     seq: str,
     high_water: int | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """Give rows with a NULL ``key`` the next integers above ``high_water`` in ``seq`` order.
 
     Rows with a key keep it. The high-water mark defaults to the largest key
-    in the batch. Numbering is dense without a single global sort: NULL-key
-    rows are cut into ``seq`` ranges, each range is numbered locally, and each
-    range is offset by the row counts of the ranges before it (one row per
-    range, so that small table is safe to broadcast).
+    in the batch. The numbers have no gaps, and no sort runs over the whole
+    batch in one task.
     """
     if high_water is None:
         hw = batch.agg(F.max(key)).first()[0]
         high_water = int(hw) if hw is not None else 0
-    keyed = batch.where(F.col(key).isNotNull())
-    fresh = batch.where(F.col(key).isNull())
-    cut = fresh.withColumn("_b", range_number(seq, seq_borders(fresh, seq, rows_per_bucket)))
-    sizes = cut.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_b", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"))
-    local = Window.partitionBy("_b").orderBy(seq)
-    numbered = (
-        cut.join(F.broadcast(offsets), "_b")
-        .withColumn(key, (F.lit(high_water) + F.col("_off") + F.row_number().over(local)).cast("long"))
-        .select(*batch.columns)
-    )
-    return keyed.unionByName(numbered)
+    fresh = number_rows(batch.where(F.col(key).isNull()), [seq], "_place", rows_per_range)
+    numbered = fresh.withColumn(key, (F.lit(high_water) + F.col("_place")).cast("long")).select(*batch.columns)
+    return batch.where(F.col(key).isNotNull()).unionByName(numbered)
 
 
 def apply_defaults(batch: DataFrame, spec: TableSpec) -> DataFrame:

@@ -31,18 +31,20 @@ single window partition:
 
 from __future__ import annotations
 
-import math
 import sys
 from bisect import bisect_right
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wrenchworks.functions.columns import ceil_div, range_number, stock_value
+from wrenchworks.functions.columns import ceil_div, restocked, stock_value
+from wrenchworks.operators.ranges import carry_last, cut_ranges, number_rows
 from wrenchworks.schema import LOT_SIZE, RESTOCK_THRESHOLD
+from wrenchworks.session import cut_lineage
 
 # The fold below runs in Python workers; ship it by value so executors do not
 # need this package installed.
@@ -52,21 +54,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ROWS_PER_CHUNK = 1_000_000
 
 
-def seq_borders(df: DataFrame, seq: str, rows_per_bucket: int) -> list[int]:
-    """Values of ``seq`` that cut the rows into ranges of about ``rows_per_bucket``, however they are spread."""
-    n = df.agg(F.count(seq)).first()[0]
-    buckets = math.ceil(n / rows_per_bucket)
-    if buckets < 2:
-        return []
-    shares = [i / buckets for i in range(1, buckets)]
-    return sorted(set(df.agg(F.percentile_approx(seq, shares, max(10_000, 20 * buckets))).first()[0]))
-
-
-def with_seq_buckets(df: DataFrame, seq: str, rows_per_bucket: int = ROWS_PER_CHUNK) -> DataFrame:
-    """Add ``_bucket``: usage_seq cut into ranges of about ``rows_per_bucket`` rows."""
-    return df.withColumn("_bucket", range_number(seq, seq_borders(df, seq, rows_per_bucket)))
-
-
 def chunk_offsets(u: DataFrame, opening: DataFrame) -> DataFrame:
     """One row per (part, chunk): usages and usage total before the chunk, the
     part's opening stock ``q0`` and whether the part has any return.
@@ -353,7 +340,7 @@ def consume_stock(parts: DataFrame, usage: DataFrame, rows_per_chunk: int = ROWS
     """
     opening = parts.select("part_id", F.col("quantity").alias("q0"))
     used = usage.where(F.col("part_id").isNotNull()).select("part_id", "usage_seq", "quantity")
-    u = with_seq_buckets(used, "usage_seq", rows_per_chunk)
+    u = cut_ranges(used, ["usage_seq"], rows_per_chunk, "_bucket")
     rows = u.join(chunk_offsets(u, opening), ["part_id", "_bucket"])
     closing = _closed_form(running_totals(rows.where(~F.col("has_return")))).unionByName(
         _chunked(rows.where(F.col("has_return")))
@@ -368,3 +355,104 @@ def consume_stock(parts: DataFrame, usage: DataFrame, rows_per_chunk: int = ROWS
         *parts.columns if "total_price" in parts.columns else [*parts.columns, "total_price"],
         "lots",
     )
+
+
+LEDGER_SCHEMA = "usage_seq long, part_id long, used int, stock long, restocked boolean"
+
+
+def _replay(batches):
+    """Stock after each usage, rows sorted by part, chunk and usage_seq; a chunk begins with its ``start`` stock."""
+    now, stock = None, None
+    for batch in batches:
+        stocks, restocks = [], []
+        for part, bucket, used, start in zip(*(batch[c].to_pylist() for c in ("part_id", "_bucket", "quantity", "start"))):
+            if (part, bucket) != now:
+                now, stock = (part, bucket), start
+            low = False
+            if stock is not None:
+                stock -= used
+                low = stock < RESTOCK_THRESHOLD
+                stock += LOT_SIZE * low
+            stocks.append(stock)
+            restocks.append(low)
+        columns = [batch["usage_seq"], batch["part_id"], batch["quantity"], pa.array(stocks, pa.int64()), pa.array(restocks, pa.bool_())]
+        yield pa.RecordBatch.from_arrays(columns, ["usage_seq", "part_id", "used", "stock", "restocked"])
+
+
+def stock_ledger(parts: DataFrame, usage: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """The stock of each usage's part right after it, and whether a lot was added then.
+
+    Follows the rule of :func:`consume_stock`, usage by usage. Every chunk of
+    a part starts from the stock that the chunks before it lead to, so the
+    chunks of a busy part are replayed side by side. A part without opening
+    stock has none after its usages either. Usages of NULL or unknown parts
+    are left out.
+    """
+    opening = parts.select("part_id", F.col("quantity").alias("q0"))
+    used = usage.where(F.col("part_id").isNotNull()).select("part_id", "usage_seq", "quantity")
+    u = cut_ranges(used, ["usage_seq"], rows_per_chunk, "_bucket")
+    last_range = u.agg(F.max("_bucket")).scalar()
+    # What the last range leads to starts no other, so with a single range nothing is summarised.
+    lots = chunk_end_states(opening, u.where(F.col("_bucket") < last_range)).select("part_id", "_bucket", "lots")
+    before = Window.partitionBy("part_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    lots_before = F.coalesce(F.last("lots", ignorenulls=True).over(before), F.lit(0))
+    starts = chunk_offsets(u, opening).join(lots, ["part_id", "_bucket"], "left").select(
+        "part_id", "_bucket", (F.col("q0") - F.col("_off_s") + LOT_SIZE * lots_before).alias("start")
+    )
+    return (
+        u.join(starts, ["part_id", "_bucket"])
+        .repartition("part_id", "_bucket")
+        .sortWithinPartitions("part_id", "_bucket", "usage_seq", "quantity")
+        .mapInArrow(_replay, LEDGER_SCHEMA)
+    )
+
+
+def stock_reconciliation(
+    parts: DataFrame, usage: DataFrame, changes: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK
+) -> DataFrame:
+    """Every counted stock beside the stock that was expected just before the count.
+
+    Usages and changes apply in time order, at one instant usages first. Each
+    of them, a mere price change too, adds a lot if the stock is below 10
+    afterwards. A count sets the stock, whatever it was before. So it ends one
+    stretch of a part's history and opens the next, and every stretch is
+    consumed like a part of its own that starts with the counted stock.
+
+    Rows of ``changes`` with the same change_id count once; usages and changes
+    of NULL or unknown parts are ignored. Returns change_id, part_id, expected,
+    counted and their difference, NULL while the stock is unknown.
+    """
+    known = parts.select("part_id", F.col("quantity").alias("opening"))
+    no_count = [F.lit(None).cast(t).alias(c) for c, t in (("counted", "long"), ("change_id", "long"))]
+    used = usage.select("part_id", F.col("loaded_at").alias("at"), F.lit(0).alias("kind"), F.col("usage_seq").alias("seq"), "quantity", *no_count)
+    changed = changes.dropDuplicates(["change_id"]).select(
+        "part_id",
+        F.col("changed_at").alias("at"),
+        F.lit(1).alias("kind"),
+        F.col("change_id").alias("seq"),
+        F.lit(0).alias("quantity"),
+        F.col("quantity").cast("long").alias("counted"),
+        "change_id",
+    )
+    events = used.unionByName(changed).join(known.select("part_id"), "part_id", "left_semi")
+    placed = number_rows(events, ["at", "kind", "seq", "quantity"], "place", rows_per_chunk)
+    # The count that opened the stretch an event belongs to; its place names the stretch.
+    opened = F.when(F.col("counted").isNotNull(), F.struct("place", "counted"))
+    placed = cut_lineage(carry_last(placed.withColumn("opened", opened), "part_id", ["place"], "opened", rows_per_chunk))
+    is_count = F.col("counted").isNotNull()
+    # A part's first stretch has no count; it gets a number below all places.
+    firsts = number_rows(known, ["part_id"], "first", rows_per_chunk).select("part_id", "opening", (-F.col("first")).alias("first"))
+    stretch = F.coalesce("opened.place", "first")
+    lines = placed.where(is_count).join(firsts, "part_id").select(
+        stretch.alias("part_id"),
+        F.when(F.col("opened").isNull(), F.col("opening")).otherwise(restocked("opened.counted")).alias("quantity"),
+        F.lit(None).cast("decimal(10,2)").alias("purchase_price"),
+        F.col("part_id").alias("of_part"),
+        "change_id",
+        "counted",
+    )
+    flow = placed.where(~is_count).join(firsts, "part_id").select(stretch.alias("part_id"), F.col("place").alias("usage_seq"), "quantity")
+    expected = F.col("quantity").cast("long")
+    return consume_stock(lines, flow, rows_per_chunk).select(
+        "change_id", F.col("of_part").alias("part_id"), expected.alias("expected"), "counted", (F.col("counted") - expected).alias("difference")
+    )

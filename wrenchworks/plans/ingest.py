@@ -1,7 +1,7 @@
 """Loading, validating and ingesting the raw workshop tables.
 
 Every job here writes its results as new Parquet snapshots under a run
-folder (by default a fresh one under the session's output root) and returns
+folder, registers the tables in the catalog, publishes the reports that read them again (by default a fresh one under the session's output root) and returns
 a small report read back from what it wrote. Each batch is judged once into a
 "decisions" table (every row with its broken rules); accepted rows, the
 quarantine and the report are all cut from that written table, so nothing is
@@ -23,27 +23,27 @@ from wrenchworks.functions.columns import (
 from wrenchworks.operators import integrity as chk
 from wrenchworks.operators.rules import refresh_last_service, stamp_odometer
 from wrenchworks.operators.stock import consume_stock
+from wrenchworks.plans.publishing import DATABASE, tables_written
 from wrenchworks.schema import TABLES, TableSpec
 from wrenchworks.session import new_run_dir
 from wrenchworks.sources.tables import (
     SchemaMismatch,
     load_workshop,
     read_table,
-    register_table,
     schema_problems,
     table_path,
     write_table,
 )
 
-DATABASE = "workshop"
 QUARANTINE_SCHEMA = "table_name string, row_key bigint, rule string, row string"
 
 
-def _run_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
+def run_folder(spark: SparkSession, job: str, out_dir: str | None) -> str:
+    """``out_dir``, or a fresh folder for this run of ``job``."""
     return out_dir.rstrip("/") if out_dir else new_run_dir(spark, job)
 
 
-def _quarantine(decisions: DataFrame, spec: TableSpec) -> DataFrame:
+def quarantine(decisions: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per (bad row, broken rule), with the row itself as JSON."""
     row_cols = [c for c in decisions.columns if not c.startswith("_") and c != "accepted"]
     key = F.col(spec.key).cast("long") if spec.key else F.lit(None).cast("long")
@@ -62,7 +62,7 @@ def _decide(flagged: DataFrame, spec: TableSpec, run_dir: str) -> DataFrame:
     )
     accepted = decisions.where(F.col("accepted")).select(*spec.columns)
     write_table(accepted, f"{run_dir}/{spec.name}")
-    write_table(_quarantine(decisions, spec), f"{run_dir}/_quarantine/{spec.name}")
+    write_table(quarantine(decisions, spec), f"{run_dir}/_quarantine/{spec.name}")
     return decisions
 
 
@@ -81,13 +81,13 @@ def load_workshop_tables(
     problems = [p for name in TABLES for p in schema_problems(spark, table_path(base_dir, name), TABLES[name])]
     if problems:
         raise SchemaMismatch("; ".join(problems))
-    run_dir = _run_dir(spark, "load_workshop_tables", out_dir)
+    run_dir = run_folder(spark, "load_workshop_tables", out_dir)
     counts = []
     for name in TABLES:
         path = f"{run_dir}/{name}"
         written = write_table(read_table(spark, base_dir, name, check=False), path)
-        register_table(spark, database, name, path)
         counts.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
+    tables_written(spark, base_dir, run_dir, TABLES, database)
     return chk.union_all(counts)
 
 
@@ -103,7 +103,7 @@ def validate_workshop_tables(spark: SparkSession, base_dir: str, out_dir: str |
     (table_name, rows_in, rows_quarantined, rows_clean).
     """
     db = load_workshop(spark, base_dir, TABLES)
-    run_dir = _run_dir(spark, "validate_workshop_tables", out_dir)
+    run_dir = run_folder(spark, "validate_workshop_tables", out_dir)
     counts = []
     for name, spec in TABLES.items():
         parents = {fk.column: db[fk.parent] for fk in chk.edges_of(name)}
@@ -144,7 +144,9 @@ def ingest_customers(spark: SparkSession, base_dir: str, out_dir: str | None = N
     flagged = _ingest_flags(
         batch, spec, (chk.NOT_NULL, chk.DOMAIN, chk.UNIQUE), required=spec.required, unique_key=True
     )
-    decisions = _decide(flagged, spec, _run_dir(spark, "ingest_customers", out_dir))
+    run_dir = run_folder(spark, "ingest_customers", out_dir)
+    decisions = _decide(flagged, spec, run_dir)
+    tables_written(spark, base_dir, run_dir, [spec.name])
     return decisions.select("customer_id", "accepted")
 
 
@@ -160,7 +162,9 @@ def ingest_employees(spark: SparkSession, base_dir: str, out_dir: str | None = N
         parents={"team_id": teams, "mng_id": batch},
         required=spec.required,
     )
-    decisions = _decide(flagged, spec, _run_dir(spark, "ingest_employees", out_dir))
+    run_dir = run_folder(spark, "ingest_employees", out_dir)
+    decisions = _decide(flagged, spec, run_dir)
+    tables_written(spark, base_dir, run_dir, [spec.name])
     return decisions.select("emp_id", "accepted", "ann_salary")
 
 
@@ -182,7 +186,9 @@ def ingest_spare_parts(spark: SparkSession, base_dir: str, out_dir: str | None =
             F.col("_reasons")
         ),
     ).drop("_overflow")
-    decisions = _decide(flagged, spec, _run_dir(spark, "ingest_spare_parts", out_dir))
+    run_dir = run_folder(spark, "ingest_spare_parts", out_dir)
+    decisions = _decide(flagged, spec, run_dir)
+    tables_written(spark, base_dir, run_dir, [spec.name])
     return decisions.select("part_id", "accepted", "quantity", "total_price")
 
 
@@ -198,7 +204,9 @@ def ingest_vehicles(spark: SparkSession, base_dir: str, out_dir: str | None = No
         parents={"customer_id": customers},
         required=spec.required,
     )
-    decisions = _decide(flagged, spec, _run_dir(spark, "ingest_vehicles", out_dir))
+    run_dir = run_folder(spark, "ingest_vehicles", out_dir)
+    decisions = _decide(flagged, spec, run_dir)
+    tables_written(spark, base_dir, run_dir, [spec.name])
     return decisions.select("vehicle_id", "accepted")
 
 
@@ -219,10 +227,11 @@ def ingest_service_records(spark: SparkSession, base_dir: str, out_dir: str | No
         parents={"vehicle_id": vehicles, "customer_id": customers},
         required=(),
     ).withColumn("time", F.when(F.size("_reasons") == 0, padded_time("time")).otherwise(F.col("time")))
-    run_dir = _run_dir(spark, "ingest_service_records", out_dir)
+    run_dir = run_folder(spark, "ingest_service_records", out_dir)
     decisions = _decide(flagged, spec, run_dir)
     accepted = decisions.where(F.col("accepted"))
     write_table(refresh_last_service(vehicles, accepted), f"{run_dir}/vehicles")
+    tables_written(spark, base_dir, run_dir, [spec.name, "vehicles"])
     return decisions.select("record_id", "accepted", "odometer_reading")
 
 
@@ -247,7 +256,9 @@ def ingest_payments(spark: SparkSession, base_dir: str, out_dir: str | None = No
         parents={"customer_id": customers, "vehicle_id": vehicles, "record_id": records},
         required=spec.required,
     )
-    decisions = _decide(flagged, spec, _run_dir(spark, "ingest_payments", out_dir))
+    run_dir = run_folder(spark, "ingest_payments", out_dir)
+    decisions = _decide(flagged, spec, run_dir)
+    tables_written(spark, base_dir, run_dir, [spec.name])
     return decisions.select("payment_id", "accepted", "total_amount", "payment_status")
 
 
@@ -265,10 +276,11 @@ def ingest_part_usage(spark: SparkSession, base_dir: str, out_dir: str | None =
         "part_id": db.spare_parts,
     }
     flagged = _ingest_flags(db.part_usage, spec, (chk.FOREIGN_KEY,), parents=parents, required=())
-    run_dir = _run_dir(spark, "ingest_part_usage", out_dir)
+    run_dir = run_folder(spark, "ingest_part_usage", out_dir)
     decisions = _decide(flagged, spec, run_dir)
     parts = write_table(
         consume_stock(db.spare_parts, decisions.where(F.col("accepted"))).drop("lots"),
         f"{run_dir}/spare_parts",
     )
+    tables_written(spark, base_dir, run_dir, [spec.name, "spare_parts"])
     return parts.select("part_id", "quantity", "total_price")

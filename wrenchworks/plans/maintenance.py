@@ -9,12 +9,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wrenchworks.operators import changes, integrity, keys, rules
+from wrenchworks.operators import changes, histories, integrity, keys, rules
 from wrenchworks.operators.stock import consume_stock
 from wrenchworks.plans import reports
-from wrenchworks.schema import TABLES
+from wrenchworks.plans.publishing import DATABASE, publish, tables_written
+from wrenchworks.schema import CORE_TABLES, TABLES
 from wrenchworks.session import new_run_dir
-from wrenchworks.sources.tables import Workshop, finished_attempt, load_workshop, write_table
+from wrenchworks.sources.tables import Workshop, finished_attempt, load_workshop, register_table, table_path, write_table
 
 VEHICLE_CHILDREN = ("service_records", "payments", "part_usage")
 
@@ -50,7 +51,9 @@ def apply_pay_changes(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Apply the pay change feed and write the updated employee table."""
     db = load_workshop(spark, base_dir, ("employees", "employee_pay_changes"))
     updated = changes.apply_pay_changes(db.employees, db.employee_pay_changes)
-    written = write_table(updated, f"{_run_dir(spark, 'apply_pay_changes', out_dir)}/employees")
+    run_dir = _run_dir(spark, "apply_pay_changes", out_dir)
+    written = write_table(updated, f"{run_dir}/employees")
+    tables_written(spark, base_dir, run_dir, ["employees"])
     return written.select("emp_id", "hourly_pay", "ann_salary")
 
 
@@ -58,10 +61,22 @@ def apply_stock_changes(spark: SparkSession, base_dir: str, out_dir: str | None
     """Apply the stock and price change feed and write the updated part table."""
     db = load_workshop(spark, base_dir, ("spare_parts", "part_stock_changes"))
     updated = changes.apply_stock_changes(db.spare_parts, db.part_stock_changes)
-    written = write_table(updated, f"{_run_dir(spark, 'apply_stock_changes', out_dir)}/spare_parts")
+    run_dir = _run_dir(spark, "apply_stock_changes", out_dir)
+    written = write_table(updated, f"{run_dir}/spare_parts")
+    tables_written(spark, base_dir, run_dir, ["spare_parts"])
     return written.select("part_id", "quantity", "purchase_price", "total_price")
 
 
+def employee_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the periods in which each employee's pay and team stayed the same."""
+    db = load_workshop(spark, base_dir, ("employees", "employee_pay_changes", "employee_team_changes"))
+    history = histories.employee_history(db.employees, db.employee_pay_changes, db.employee_team_changes)
+    run_dir = _run_dir(spark, "employee_history", out_dir)
+    written = write_table(history, f"{run_dir}/employee_history")
+    register_table(spark, DATABASE, "employee_history", f"{run_dir}/employee_history", base_dir)
+    return written
+
+
 # ---- deletes and renumbering ---------------------------------------------------
 
 
@@ -105,6 +120,7 @@ def delete_vehicles_set_null(
                 (F.col("nulls") - old_nulls).alias("nulled_count"),
             )
         )
+    tables_written(spark, base_dir, run_dir, ["vehicles", *children])
     return integrity.union_all(counts)
 
 
@@ -135,6 +151,7 @@ def renumber_vehicle_keys(
                 changed.agg(F.count(F.lit(1))).scalar().alias("changed_count"),
             )
         )
+    tables_written(spark, base_dir, run_dir, ["vehicles", *children])
     return integrity.union_all(counts)
 
 
@@ -142,28 +159,18 @@ def renumber_vehicle_keys(
 
 
 def publish_reports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the ten reports and register each by name for SQL users.
+    """Write the ten reports on the tables of ``base_dir`` and register tables and reports for SQL users.
 
-    profit_margin is computed from the published team_paid and team_expense,
-    so SQL readers and the report see the same snapshot. Returns
-    (report_name, row_count).
+    From then on, jobs that write one of the tables publish its reports again.
+    Returns (report_name, row_count).
     """
     db = load_workshop(spark, base_dir)
-    return publish(db, _run_dir(spark, "publish_reports", out_dir))
-
-
-def publish(db: Workshop, run_dir: str) -> DataFrame:
-    spark = db.spark
-    counts = []
-    for name, report in reports.REPORTS.items():
-        if name == "profit_margin":
-            df = reports.profit_margin_of(spark.table("team_paid"), spark.table("team_expense"))
-        else:
-            df = report(db)
-        written = write_table(df, f"{run_dir}/{name}")
-        written.createOrReplaceTempView(name)
-        counts.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report_name"), "row_count"))
-    return integrity.union_all(counts)
+    for name in db:
+        register_table(spark, DATABASE, name, table_path(base_dir, name), base_dir)
+    published = publish(db, _run_dir(spark, "publish_reports", out_dir), base_dir)
+    return integrity.union_all(
+        df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("report_name"), "row_count") for name, df in published.items()
+    )
 
 
 # ---- full rebuild --------------------------------------------------------------
@@ -229,6 +236,12 @@ def rebuild_workshop_snapshot(spark: SparkSession, base_dir: str, run_dir: str |
     )
     final = db.replace(**derived)
     published = {}
+    for name in CORE_TABLES:
+        if name in derived:
+            register_table(spark, DATABASE, name, finished_attempt(spark, f"{run_dir}/derived/{name}"), base_dir)
+        else:
+            clean_rows = "size(_reasons) = 0"
+            register_table(spark, DATABASE, name, finished_attempt(spark, f"{run_dir}/judged/{name}"), base_dir, clean_rows)
     for name, report in reports.REPORTS.items():
         def build(name=name, report=report):
             if name == "profit_margin":
@@ -236,7 +249,7 @@ def rebuild_workshop_snapshot(spark: SparkSession, base_dir: str, run_dir: str |
             return report(final)
 
         published[name] = _step(spark, f"{run_dir}/reports/{name}", build)
-        published[name].createOrReplaceTempView(name)
+        register_table(spark, DATABASE, name, finished_attempt(spark, f"{run_dir}/reports/{name}"), base_dir)
     log = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(step).alias("step"), F.lit(name).alias("table_name"), "row_count")
         for step, tables in (("clean", clean), ("quarantined", quarantined), ("derived", derived))

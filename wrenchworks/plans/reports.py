@@ -185,3 +185,17 @@ REPORTS = {
     "team_paid": team_paid,
     "profit_margin": profit_margin,
 }
+
+# The tables that each report reads.
+REPORT_TABLES = {
+    "service_count": ("part_usage", "teams"),
+    "maintenance_record": ("service_records", "vehicles", "workshop_customers"),
+    "payment_record": ("payments", "vehicles", "workshop_customers"),
+    "vehicle_service_expense": ("service_records",),
+    "vehicle_bill_paid": ("payments", "service_records"),
+    "team_salary_split_up": ("employees", "teams"),
+    "board_of_managers": ("departments", "employees", "teams"),
+    "team_expense": ("service_records", "payments", "part_usage", "teams"),
+    "team_paid": ("service_records", "payments", "part_usage", "teams"),
+    "profit_margin": ("service_records", "payments", "part_usage", "teams"),
+}

@@ -256,14 +256,19 @@ TABLES: dict[str, TableSpec] = {
     )
 }
 
-# The nine tables of the workshop itself (without the two change feeds).
 # Tables that reports may read but that loading and validation leave alone.
 ODOMETER_READINGS = TableSpec(
     "odometer_readings",
     _schema(("record_id", LongType()), ("odometer_reading", KMS)),
     key="record_id",
 )
+TEAM_CHANGES = TableSpec(
+    "employee_team_changes",
+    _schema(("change_id", LongType()), ("emp_id", LongType()), ("team_id", LongType()), ("changed_at", TimestampType())),
+)
+SIDE_TABLES = {t.name: t for t in (ODOMETER_READINGS, TEAM_CHANGES)}
 
+# The nine tables of the workshop itself (without the two change feeds).
 CORE_TABLES = (
     "teams",
     "employees",

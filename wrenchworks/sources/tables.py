@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wrenchworks.schema import CORE_TABLES, ODOMETER_READINGS, TABLES, TableSpec
+from wrenchworks.schema import CORE_TABLES, SIDE_TABLES, TABLES, TableSpec
 
 
 class SchemaMismatch(ValueError):
@@ -51,7 +51,7 @@ def schema_problems(spark: SparkSession, path: str, spec: TableSpec) -> list[str
 
 def read_table(spark: SparkSession, base_dir: str, name: str, check: bool = True) -> DataFrame:
     """Read one raw table with its declared schema, failing on schema drift."""
-    spec = ODOMETER_READINGS if name == ODOMETER_READINGS.name else TABLES[name]
+    spec = SIDE_TABLES[name] if name in SIDE_TABLES else TABLES[name]
     path = table_path(base_dir, name)
     if check:
         problems = schema_problems(spark, path, spec)
@@ -136,8 +136,28 @@ def finished_attempt(spark: SparkSession, path: str) -> str | None:
     return sorted(str(s.getPath().getParent().toString()) for s in found)[0]
 
 
-def register_table(spark: SparkSession, database: str, name: str, path: str) -> None:
-    """Point ``database.name`` in the catalog at the snapshot at ``path``."""
+# Property of a catalog entry that names the folder of raw tables it was made from.
+SOURCE_PROPERTY = "workshop.source"
+
+
+def register_table(spark: SparkSession, database: str, name: str, path: str, source: str = "", rows: str = "true") -> None:
+    """Let ``database.name`` in the catalog show the snapshot at ``path``, or its ``rows`` that meet a condition.
+
+    The name is switched over in one step, so readers in any session find the
+    old snapshot or the new one, never none.
+    """
+    quoted = path.replace("`", "``")
+    made_from = source.rstrip("/").replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-    spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {database}.{name} TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{made_from}') "
+        f"AS SELECT * FROM parquet.`{quoted}` WHERE {rows}"
+    )
+
+
+def source_of(spark: SparkSession, database: str, name: str) -> str | None:
+    """The folder of raw tables that ``database.name`` was made from, if it is registered."""
+    if not spark.catalog.tableExists(f"{database}.{name}"):
+        return None
+    properties = spark.sql(f"SHOW TBLPROPERTIES {database}.{name}").collect()
+    return next((r.value for r in properties if r.key == SOURCE_PROPERTY), None)

@@ -20,15 +20,18 @@ replayed after a stop changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wrenchworks.functions.columns import floor_div, invoice_total, stock_value
 from wrenchworks.operators.stock import chunk_end_states
+from wrenchworks.plans.publishing import tables_written
 from wrenchworks.schema import LOT_SIZE, PART_USAGE, PAYMENTS, SERVICE_RECORDS
 from wrenchworks.session import new_run_dir
-from wrenchworks.sources.tables import is_dir, path_exists, read_table, table_path
+from wrenchworks.sources.tables import is_dir, path_exists, read_table, table_path, write_table
 from wrenchworks.streaming.deltas import read_all, read_latest, write_delta
 
 
@@ -148,10 +151,19 @@ def current_stock(spark: SparkSession, parts: DataFrame, work_dir: str) -> DataF
     return (
         parts.join(last, "part_id", "left")
         .withColumn("quantity", quantity)
-        .select("part_id", "quantity", stock_value("purchase_price", "quantity").alias("total_price"))
+        .withColumn("total_price", stock_value("purchase_price", "quantity"))
+        .select(*parts.columns)
     )
 
 
+def _write_current(spark: SparkSession, base_dir: str, work_dir: str, name: str, table: DataFrame) -> DataFrame:
+    """Write the whole table as the stream left it, and show it and its reports in the catalog."""
+    run_dir = f"{work_dir}/tables/{uuid.uuid4().hex}"
+    written = write_table(table, f"{run_dir}/{name}")
+    tables_written(spark, base_dir, run_dir, [name])
+    return written
+
+
 def stream_part_usage_stock(
     spark: SparkSession,
     base_dir: str,
@@ -160,7 +172,7 @@ def stream_part_usage_stock(
     max_files: int | None = None,
     range_width: int = RANGE_WIDTH,
 ) -> DataFrame:
-    """Run the usage stream to the end of the available data and return the stock table.
+    """Run the usage stream to the end of the available data, write the part table and return its stock.
 
     Re-running with the same ``work_dir`` resumes from the checkpoint.
     """
@@ -168,7 +180,8 @@ def stream_part_usage_stock(
     parts = read_table(spark, base_dir, "spare_parts")
     stream = table_stream(spark, usage_source or base_dir, "part_usage", PART_USAGE.schema, max_files)
     _run(stream.select(*USAGE_COLS), work_dir, part_usage_stock_handler(parts, work_dir, range_width))
-    return current_stock(spark, parts, work_dir)
+    written = _write_current(spark, base_dir, work_dir, "spare_parts", current_stock(spark, parts, work_dir))
+    return written.select("part_id", "quantity", "total_price")
 
 
 # ---- last service ---------------------------------------------------------------
@@ -188,10 +201,8 @@ def current_last_service(spark: SparkSession, vehicles: DataFrame, work_dir: str
     latest = read_latest(spark, f"{work_dir}/last_service", "vehicle_id", LAST_SERVICE_SCHEMA).withColumn(
         "_hit", F.lit(True)
     )
-    return vehicles.join(latest, "vehicle_id", "left").select(
-        "vehicle_id",
-        F.when(F.col("_hit"), F.col("last_delivery")).otherwise(F.col("prev_service")).alias("prev_service"),
-    )
+    last = F.when(F.col("_hit"), F.col("last_delivery")).otherwise(F.col("prev_service"))
+    return vehicles.join(latest, "vehicle_id", "left").withColumn("prev_service", last).select(*vehicles.columns)
 
 
 def stream_last_service(
@@ -201,7 +212,7 @@ def stream_last_service(
     records_source: str | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Keep each vehicle's last service date from the stream of visits, late visits included."""
+    """Keep each vehicle's last service date from the stream of visits, late ones included, and write the vehicle table."""
     work_dir = work_dir or new_run_dir(spark, "stream_last_service")
     vehicles = read_table(spark, base_dir, "vehicles")
     visits = table_stream(spark, records_source or base_dir, "service_records", SERVICE_RECORDS.schema, max_files)
@@ -217,7 +228,8 @@ def stream_last_service(
         .trigger(availableNow=True)
     )
     writer.start().awaitTermination()
-    return current_last_service(spark, vehicles, work_dir)
+    written = _write_current(spark, base_dir, work_dir, "vehicles", current_last_service(spark, vehicles, work_dir))
+    return written.select("vehicle_id", "prev_service")
 
 
 # ---- invoice totals ---------------------------------------------------------------
