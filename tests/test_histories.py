@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from workshop_samples import D, make_db
 from wrenchworks.operators.histories import employee_history, part_cost_by_month
+from wrenchworks.operators.hierarchy import totals_below
 from wrenchworks.operators.keys import assign_keys
 from wrenchworks.operators.ranges import carry_last, number_rows
 from wrenchworks.operators.stock import consume_stock, stock_ledger, stock_reconciliation
@@ -152,3 +153,23 @@ def test_plans_do_not_grow_with_the_number_of_ranges(spark):
         return len(assign_keys(batch, "key", "seq", rows_per_range=rows_per_range)._jdf.queryExecution().optimizedPlan().toString())
 
     assert size(10) < 1.2 * size(1000)
+
+
+def test_totals_below_equal_a_graph_search(spark):
+    rng = random.Random(6)
+    for n, cut in ((40, 0), (60, 12)):  # the second staff has several cycles
+        staff = [{"emp_id": e, "mng_id": rng.choice([None, 777, e, *range(n)]) if e < cut else rng.randrange(max(1, e)), "hourly_pay": D(f"{e}.50")} for e in range(n)]
+        staff[0]["mng_id"] = staff[0]["mng_id"] if cut else None
+        boss = {r["emp_id"]: r["mng_id"] for r in staff}
+        below = {e: set() for e in boss}
+        for e in boss:
+            up, seen = boss[e], set()
+            while up in boss and up not in seen:
+                seen.add(up)
+                below[up].add(e)
+                up = boss[up]
+        want = {
+            (e, sum(boss[r] == e and r != e for r in boss), len(b - {e}), sum(D(f"{r}.50") for r in b - {e})) for e, b in below.items() if b - {e}
+        }
+        table = make_db(spark, employees=staff).employees
+        assert {tuple(r) for r in totals_below(table, F.col("hourly_pay")).collect()} == want

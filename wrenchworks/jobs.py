@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wrenchworks.functions.columns import yearly_pay
 from wrenchworks.operators import hierarchy, histories, rules, stock
 from wrenchworks.plans import queries as q
 from wrenchworks.plans import reports as r
@@ -41,6 +42,7 @@ from wrenchworks.plans.maintenance import (
     employee_history,
     publish_reports,
     rebuild_workshop_snapshot,
+    remove_and_renumber_staff,
     renumber_vehicle_keys,
 )
 from wrenchworks.plans.updates import append_service_records, append_vehicles, close_open_visits, update_tables
@@ -198,6 +200,11 @@ def management_chain(spark: SparkSession, base_dir: str) -> DataFrame:
     return hierarchy.management_chain(_db(spark, base_dir, "employees").employees)
 
 
+def payroll_under_manager(spark: SparkSession, base_dir: str) -> DataFrame:
+    staff = _db(spark, base_dir, "employees").employees
+    return hierarchy.totals_below(staff, yearly_pay()).withColumnRenamed("total", "payroll")
+
+
 def customer_account_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return q.customer_account_summary(
         _db(spark, base_dir, "workshop_customers", "vehicles", "service_records", "payments")
@@ -279,6 +286,11 @@ def parts_used_together(spark: SparkSession, base_dir: str, min_visits: int = 5)
     return trends.parts_used_together(_db(spark, base_dir, "part_usage"), min_visits)
 
 
+def team_revenue_per_employee(spark: SparkSession, base_dir: str) -> DataFrame:
+    names = ("payments", "service_records", "part_usage", "teams", "employees", "employee_team_changes")
+    return trends.team_revenue_per_employee(_db(spark, base_dir, *names))
+
+
 # ---- derivation rules over whole tables ---------------------------------------
 
 

@@ -78,3 +78,20 @@ def part_cost_by_month(usage: DataFrame, parts: DataFrame, changes: DataFrame, r
     month = F.trunc("loaded_at", "month").alias("month")
     priced = priced_usages(usage, parts, changes, rows_per_range)
     return priced.groupBy("part_id", month).agg(F.sum("quantity").alias("used"), cost.alias("cost"))
+
+
+def team_members_by_month(employees: DataFrame, team_changes: DataFrame) -> DataFrame:
+    """How many more employees each team has at the end of each month than at the end of the month before.
+
+    Returns team_id, month and change; month is NULL for the members before
+    any move. Only an employee's last move in a month counts.
+    """
+    latest = F.max_by(F.struct("team_id"), F.struct("changed_at", "change_id")).alias("to")
+    moves = team_changes.join(employees.select("emp_id"), "emp_id", "left_semi").groupBy("emp_id", F.trunc("changed_at", "month").alias("month")).agg(latest)
+    first = employees.select("emp_id", F.lit(None).cast("date").alias("month"), F.struct("team_id").alias("to"))
+    by_time = Window.partitionBy("emp_id").orderBy(F.asc_nulls_first("month"))
+    steps = F.array(
+        F.struct(F.col("to.team_id").alias("team_id"), F.lit(1).alias("by")), F.struct(F.col("left").alias("team_id"), F.lit(-1).alias("by"))
+    )
+    moved = first.unionByName(moves).withColumn("left", F.lag("to.team_id").over(by_time)).select("month", F.inline(steps))
+    return moved.where("team_id is not null").groupBy("team_id", "month").agg(F.sum("by").alias("change"))

@@ -4,17 +4,19 @@ report publication and the full rebuild of derived tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wrenchworks.operators import changes, histories, integrity, keys, rules
+from wrenchworks.operators.ranges import number_rows
 from wrenchworks.operators.stock import consume_stock
 from wrenchworks.plans import reports
 from wrenchworks.plans.publishing import DATABASE, publish, tables_written
 from wrenchworks.schema import CORE_TABLES, TABLES
-from wrenchworks.session import new_run_dir
+from wrenchworks.session import cut_lineage, new_run_dir
 from wrenchworks.sources.tables import Workshop, finished_attempt, load_workshop, register_table, table_path, write_table
 
 VEHICLE_CHILDREN = ("service_records", "payments", "part_usage")
@@ -155,6 +157,41 @@ def renumber_vehicle_keys(
     return integrity.union_all(counts)
 
 
+BORN_BEFORE = dt.date(1985, 1, 1)
+
+
+def remove_and_renumber_staff(
+    spark: SparkSession, base_dir: str, leavers: DataFrame | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Remove ``leavers`` (emp_id), by default everyone born before 1985, and number the others from 1 without gaps.
+
+    Managers in employees and departments follow the new numbers; one who left
+    or never was there becomes NULL. No other value changes and no department
+    link is dropped. Writes both tables and returns old_emp_id, emp_id, mng_id
+    and department_links for every remaining employee.
+    """
+    db = load_workshop(spark, base_dir, ("employees", "departments"))
+    if leavers is None:
+        leavers = db.employees.where(F.col("dob") < F.lit(BORN_BEFORE)).select("emp_id")
+    staying = db.employees.join(leavers.select("emp_id"), "emp_id", "left_anti")
+    numbered = cut_lineage(number_rows(staying, ["emp_id"], "_number"))
+    numbers = numbered.select(F.col("emp_id").alias("_old"), F.col("_number").alias("_new"))
+
+    def with_new_managers(table: DataFrame) -> DataFrame:
+        return table.join(numbers, F.col("mng_id") == F.col("_old"), "left").withColumn("mng_id", F.col("_new")).drop("_old", "_new")
+
+    run_dir = _run_dir(spark, "remove_and_renumber_staff", out_dir)
+    renumbered = with_new_managers(numbered).withColumnRenamed("emp_id", "old_emp_id").withColumn("emp_id", F.col("_number").cast("long"))
+    kept = write_table(renumbered.select("old_emp_id", *db.employees.columns), f"{run_dir}/_decisions/employees")
+    write_table(kept.drop("old_emp_id"), f"{run_dir}/employees")
+    departments = write_table(with_new_managers(db.departments).select(*db.departments.columns), f"{run_dir}/departments")
+    tables_written(spark, base_dir, run_dir, ["employees", "departments"])
+    links = departments.where("mng_id is not null").groupBy(F.col("mng_id").alias("emp_id")).agg(F.count("*").alias("links"))
+    return kept.join(links, "emp_id", "left").select(
+        "old_emp_id", "emp_id", "mng_id", F.coalesce("links", F.lit(0)).alias("department_links")
+    )
+
+
 # ---- reports -------------------------------------------------------------------
 
 

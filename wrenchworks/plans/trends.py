@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wrenchworks.functions.columns import is_pending, month_start, normalized, sum_to
+from wrenchworks.functions.columns import is_pending, month_start, normalized, sum_to, taxed_cost
+from wrenchworks.operators.histories import team_members_by_month
 from wrenchworks.plans.reports import invoiced
 from wrenchworks.sources.tables import Workshop
 
@@ -134,3 +135,38 @@ def parts_used_together(db: Workshop, min_visits: int = 5) -> DataFrame:
     return pairs.join(with_a, "part_a").join(with_b, "part_b").select(
         "part_a", "part_b", "visits", (F.col("visits") * n / (F.col("_a") * F.col("_b"))).alias("lift")
     )
+
+
+def team_revenue_per_employee(db: Workshop) -> DataFrame:
+    """Amount invoiced per team and month of payment, and per member of the team at the month's end.
+
+    As in the report of what teams were paid, a payment counts once for every
+    part that the team used on the visit. Usages are counted per visit and
+    team first, so those pairs are never made.
+    """
+    uses = (
+        db.part_usage.join(db.teams.select("team_id"), "team_id", "left_semi")
+        .groupBy("record_id", "team_id")
+        .agg(F.count("*").alias("uses"))
+    )
+    costs = db.service_records.select("record_id", taxed_cost().alias("total"))
+    paid = (
+        db.payments.where("payment_date is not null")
+        .groupBy("record_id", month_start("payment_date").alias("month"))
+        .agg(F.count("*").alias("payments"))
+        .join(costs, "record_id")
+    )
+    invoiced = paid.join(uses, "record_id").groupBy("team_id", "month").agg(
+        sum_to(F.col("total") * F.col("payments") * F.col("uses")).alias("invoiced"), F.lit(True).alias("asked")
+    )
+    moves = team_members_by_month(db.employees, db.employee_team_changes)
+    upto = Window.partitionBy("team_id").orderBy(F.asc_nulls_first("month"))
+    members = F.coalesce(F.sum("change").over(upto), F.lit(0))
+    per_employee = F.round(F.try_divide("invoiced", F.col("members").cast("decimal(10,0)")), 2).cast("decimal(20,2)")
+    return (
+        invoiced.join(moves, (invoiced["team_id"] == moves["team_id"]) & invoiced["month"].eqNullSafe(moves["month"]), "full")
+        .select(F.coalesce(invoiced["team_id"], moves["team_id"]).alias("team_id"), F.coalesce(invoiced["month"], moves["month"]).alias("month"), "invoiced", "asked", "change")
+        .withColumn("members", members)
+        .where("asked")
+        .select("team_id", "month", "invoiced", "members", per_employee.alias("per_employee"))
+    )
