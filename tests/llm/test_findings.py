@@ -11,6 +11,7 @@ import pytest
 
 from wrenchworks.llm.credentials import find_credentials
 from wrenchworks.llm.mixing import mix_domains
+from wrenchworks.llm.number_examples import make_examples
 from wrenchworks.llm.personal_data import find_personal_data
 from wrenchworks.llm.quality import grade_documents
 from wrenchworks.llm.quotations import link_quotations, parse_quotes
@@ -102,6 +103,36 @@ def test_national_numbers_are_found_in_any_company(spark, company):
     assert all(spans[i] in ("", "phone:4:21") for i in range(61, len(texts + company)))
 
 
+# Invented sentences with the personal data that is in them.
+NUMBERS = {
+    "x 4539578763621486 4111111111111111 y": "card:2:18,card:19:35",
+    "the lots were 100 200 3000 units": "",
+    "table: 112 310 2024": "",
+    "sums 410 320 5000 and 610 220 7000": "",
+    "phone 212 555 0100 now": "phone:6:18",
+    "order 212-555-0100": "",
+    "call (212) 555-0100 now": "phone:5:19",
+}
+
+
+def test_a_text_has_the_same_findings_in_any_company(spark):
+    company = ["see 4539578763621487 there", "order 212-555-0199", "4111111111111111"] * 40
+    for texts in (list(NUMBERS), [*NUMBERS, *company]):
+        found = {r.doc_id: r.spans for r in find_personal_data(documents(spark, texts), "doc_id", "text").collect()}
+        assert {t: found[i] for i, t in enumerate(NUMBERS)} == NUMBERS
+
+
+def test_generated_numbers_are_mostly_told_apart(spark):
+    """Examples of another seed than the one the trees learn from."""
+    made = make_examples(1500, seed=1)
+    spans = {r.doc_id: r.spans for r in find_personal_data(documents(spark, [t for t, *_ in made]), "doc_id", "text").collect()}
+    found = [f":{start}:{end}" in spans[i] for i, (_, start, end, _) in enumerate(made)]
+    truth = [right for *_, right in made]
+    caught = np.mean([f for f, t in zip(found, truth) if t])
+    precise = np.mean([t for f, t in zip(found, truth) if f])
+    assert caught > 0.9 and precise > 0.85  # random codes with a right check digit count as cards by format alone
+
+
 def test_quotes_lead_to_their_messages(spark):
     assert parse_quotes("> > old\n> new\nmine\n\n> more") == ("mine", [(2, "old"), (1, "new"), (0, "mine"), (1, "more")])
     said = [

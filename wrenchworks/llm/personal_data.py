@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import groupby
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wrenchworks.llm.number_examples import CARD_WORDS, OTHER_WORDS, PHONE_WORDS, UNITS, make_examples
 from wrenchworks.llm.spans import find_spans, per_document
 from wrenchworks.llm.staging import stage_table
 
@@ -28,72 +32,83 @@ PATTERNS = {
 # What a generator's candidates are, if they are personal data.
 PROPOSES = {"run": "card", "fours": "card", "dialled": "phone"}
 
-# A phone number without its country code, and one whose separators show that it is one.
-NATIONAL = r"(?:\([0-9]{3}\)|[0-9]{3})[\x20.-]?[0-9]{3}[\x20.-][0-9]{4}$"
-CLEAR_NATIONAL = r"^(?:\([0-9]{3}\)[\x20.-]?[0-9]{3}[\x20.-]|[0-9]{3}([\x20.-])[0-9]{3}\1)[0-9]{4}$"
+# The first digits of the large card issuers, and area codes and exchanges as they are given out.
+ISSUED = r"^(?:4|5[1-5]|2[2-7]|3[47]|6)"
+DIALLABLE = r"[2-9][0-9]{2}\)?[\x20.-]?[2-9][0-9]{2}[\x20.-][0-9]{4}$"
 
-FEATURES = ["generator", "digits", "luhn", "groups", "left", "right"]
+FEATURES = ["generator", "digits", "luhn", "known_start", "style", "named", "unit", "beside_left", "beside_right", "left", "right"]
 
 
-def find_personal_data(docs: DataFrame, id_col: str, text_col: str, precision: float = 0.9) -> DataFrame:
+def find_personal_data(docs: DataFrame, id_col: str, text_col: str, precision: float = 0.95) -> DataFrame:
     """Find e-mail and IP addresses, card and phone numbers in every text.
 
-    Matches of the four formats that pass their checks are always reported, and
-    so are phone numbers without a country code, such as 212-555-0100, that
-    stand apart from other digits and overlap no such match. A
-    format's match can swallow two things that stand side by side, and then
-    fails for having too many digits. So narrower patterns propose overlapping
-    candidates, and gradient-boosted trees judge them by format and context.
-    The trees learn from candidates whose nature is clear: right are those that
-    are reported anyway, wrong are card numbers that fail their check digit and
-    phone numbers that go on as a longer number. Per
-    kind, the lowest score with at least ``precision`` on them is the
-    threshold.
+    Matches of the four formats that pass their checks are always reported. A
+    format's match can swallow two numbers that stand side by side, and then
+    fails for having too many digits; and phone numbers without a country code
+    look like other numbers. So narrower patterns propose overlapping
+    candidates, and gradient-boosted trees judge them by their format and by
+    what stands beside them: words such as "card" or "order", units, or further
+    numbers. Accepted candidates that overlap no reported match are added.
+
+    The trees learn from example sentences made in code, whose truth is known,
+    and never from ``docs``. The threshold is the lowest score with at least
+    ``precision`` on examples kept out of the fit. So a text has the same
+    findings whatever else is in the table.
 
     Returns a row per input row: ``id_col``, the numbers ``n_email``, ``n_ip``,
     ``n_card`` and ``n_phone`` of format matches, ``base_sha256`` and
     ``spans``. A null text counts as empty. Other columns of ``docs`` are not
     read.
     """
+    found = stage_table(_described(find_spans(docs, id_col, text_col, "[0-9@]", PATTERNS)), "personal-data")
+    reported = found.where("is_base").unionByName(_judged(found, precision), allowMissingColumns=True)
+    everyone = found.groupBy("row", "id").agg(F.lit(None).cast("string").alias("kind"))
+    spans = reported.select("row", "id", "kind", "start", "end", "is_base")
+    return per_document(spans.unionByName(everyone, allowMissingColumns=True), id_col, BASE)
+
+
+def _described(spans: DataFrame) -> DataFrame:
+    """Spans with ``is_base``, whether they are reported by their format alone, and the features of candidates."""
     digits = F.regexp_replace("value", "[^0-9]", "")
     n = F.length(digits)
     dialled = F.col("kind") == "dialled"
-    apart = ~F.col("before").rlike(r"[0-9+][\x20().-]?$") & ~F.col("after").rlike(r"^[\x20.-]?[0-9]")
-    goes_on = F.col("before").rlike(r"[0-9]{4}[.-]$") | F.col("after").rlike(r"^[.-][0-9]")
     has_check_digit = F.when(n.between(12, 19), luhn(digits)).otherwise(False)
-    # Numbers with and without a country code look the same to the trees.
-    shape = F.when(dialled, F.regexp_extract("value", NATIONAL, 0)).otherwise(F.col("value"))
     passes = (
         F.when(F.col("kind") == "email", True)
         .when(F.col("kind") == "ip", F.col("value").rlike(r"^(?:0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.|$)){4}$"))
-        .when(F.col("kind") == "card", n.between(12, 19) & F.when(n.between(12, 19), luhn(digits)))
+        .when(F.col("kind") == "card", has_check_digit)
         .when(F.col("kind") == "phone", n.between(9, 15))
         .otherwise(False)
     )
-    found = stage_table(
-        find_spans(docs, id_col, text_col, "[0-9@]", PATTERNS).select(
-            "row",
-            "id",
-            F.when(F.col("value").isNotNull(), F.col("kind")).alias("kind"),
-            "start",
-            "end",
-            F.coalesce(passes, F.lit(False)).alias("is_base"),
-            (F.col("kind").isin("card", "phone") & (n > F.when(F.col("kind") == "card", 19).otherwise(15))).alias("too_long"),
-            F.coalesce(*(F.when(F.col("kind") == k, float(i)) for i, k in enumerate(PROPOSES))).alias("generator"),
-            F.coalesce(dialled & F.col("value").rlike(CLEAR_NATIONAL) & apart, F.lit(False)).alias("is_clear"),
-            F.when(dialled, goes_on).otherwise(False).alias("goes_on"),
-            F.when(dialled, 10).otherwise(F.least(n, F.lit(20))).cast("double").alias("digits"),
-            F.when(dialled, False).otherwise(has_check_digit).cast("double").alias("luhn"),
-            F.least(F.size(F.split(shape, "[^0-9]+")), F.lit(9)).cast("double").alias("groups"),
-            character_class(F.right("before", F.lit(1))).alias("left"),
-            character_class(F.left("after", F.lit(1))).alias("right"),
-        ),
-        "personal-data",
+    mine, theirs = (F.when(dialled, F.lit(words_before(a))).otherwise(F.lit(words_before(b))) for a, b in ((PHONE_WORDS, CARD_WORDS), (CARD_WORDS, PHONE_WORDS)))
+    features = {
+        "generator": F.coalesce(*(F.when(F.col("kind") == k, i) for i, k in enumerate(PROPOSES))),
+        "digits": F.least(n, F.lit(20)),
+        "luhn": ~dialled & has_check_digit,
+        "known_start": F.when(dialled, F.col("value").rlike(DIALLABLE)).otherwise(F.col("value").rlike(ISSUED)),
+        "style": F.when(F.col("value").contains("("), 3).when(F.col("value").rlike("[.-]"), 2).when(F.col("value").contains(" "), 1).otherwise(0),
+        "named": F.when(F.col("before").rlike(words_before(OTHER_WORDS)), 2).when(F.regexp_like("before", mine), 1).when(F.regexp_like("before", theirs), 3).otherwise(0),
+        "unit": F.col("after").rlike(r"^\x20?(?:" + "|".join(UNITS) + r")(?!\p{L})"),
+        # 0 no number beside it, 1 one that is joined to it, 2 one after a space.
+        "beside_left": F.when(F.col("before").rlike(r"[0-9][./-]$"), 1).when(F.col("before").rlike(r"[0-9]\x20$"), 2).otherwise(0),
+        "beside_right": F.when(F.col("after").rlike(r"^[./-][0-9]"), 1).when(F.col("after").rlike(r"^\x20[(0-9]"), 2).otherwise(0),
+        "left": character_class(F.right("before", F.lit(1))),
+        "right": character_class(F.left("after", F.lit(1))),
+    }
+    return spans.select(
+        "row",
+        "id",
+        F.when(F.col("value").isNotNull(), F.col("kind")).alias("kind"),
+        "start",
+        "end",
+        F.coalesce(passes, F.lit(False)).alias("is_base"),
+        *(c.cast("double").alias(name) for name, c in features.items()),
     )
-    reported = found.where("is_base").unionByName(_judged(found, precision), allowMissingColumns=True)
-    everyone = found.groupBy("row", "id").agg(F.lit(None).cast("string").alias("kind"))
-    spans = reported.select("row", "id", "kind", "start", "end", "is_base")
-    return per_document(spans.unionByName(everyone, allowMissingColumns=True), id_col, BASE)
+
+
+def words_before(words: list[str]) -> str:
+    """Pattern for a text that ends with one of ``words``, in either case, and up to two other characters."""
+    return r"(?iu)(?<!\p{L})(?:" + "|".join(w.rstrip(".") for w in words) + r")[^\p{L}0-9]{1,2}$"
 
 
 def luhn(digits: Column) -> Column:
@@ -114,63 +129,52 @@ def character_class(c: Column) -> Column:
 
 
 def _judged(found: DataFrame, precision: float) -> DataFrame:
-    """Candidates that are clear or that the trees accept, and that overlap no reported match."""
-    same = Window.partitionBy("row", "start", "end")
+    """Candidates that the trees accept and that overlap no reported match and no accepted candidate before them."""
     before = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(1, Window.unboundedFollowing)
     base = F.col("is_base")
+    same = F.max(base).over(Window.partitionBy("row", "start", "end"))
+    taken = (F.max(F.when(base, F.col("end"))).over(before) > F.col("start")) | (F.min(F.when(base, F.col("start"))).over(after) < F.col("end"))
     candidates = (
         found.where("kind is not null")
-        .withColumn("known", F.max("is_base").over(same))
-        .withColumn("swallowed", F.coalesce(F.max(F.when(F.col("too_long"), F.col("end"))).over(before) > F.col("start"), F.lit(False)))
-        .withColumn("taken", F.coalesce(F.max(F.when(base, F.col("end"))).over(before) > F.col("start"), F.lit(False)))
-        .withColumn("taken", F.col("taken") | F.coalesce(F.min(F.when(base, F.col("start"))).over(after) < F.col("end"), F.lit(False)))
-        .where("generator is not null")
-    )
-    clear = F.col("is_clear") & ~F.col("taken") & ~F.col("swallowed")
-    a_card = F.col("generator") < list(PROPOSES).index("dialled")
-    wrong = F.when(a_card, F.col("luhn") == 0).otherwise(F.col("goes_on") & ~F.col("swallowed"))
-    # Features take few values each, so all candidates come down to a small table of different ones.
-    different = stage_table(
-        candidates.groupBy(*FEATURES).agg(
-            F.count(F.when(F.col("known") | clear, 1)).cast("double").alias("right_ones"),
-            F.count(F.when(~F.col("known") & ~clear & wrong, 1)).cast("double").alias("wrong_ones"),
-        ),
-        "candidate-features",
-    )
-    accepted = _accepted(different, precision).withColumn("accepted", F.lit(True))
-    chosen = (
-        candidates.withColumn("clear", clear)
-        .where("not taken and not known")
-        .join(F.broadcast(accepted), FEATURES, "left")
-        .where("clear or accepted")
+        .withColumn("free", ~same & ~F.coalesce(taken, F.lit(False)))
+        .where("free and generator is not null")
     )
+    judge, threshold = _fit(found.sparkSession, precision)
     kind = F.element_at(F.array(*map(F.lit, PROPOSES.values())), (F.col("generator") + 1).cast("int"))
     return (
-        chosen.withColumn("reach", F.max("end").over(before))
+        judge(candidates)
+        .where(F.col("score") >= threshold)
+        .withColumn("reach", F.max("end").over(before))
         .where("reach is null or reach <= start")
         .withColumn("kind", kind)
     )
 
 
-def _accepted(different: DataFrame, precision: float) -> DataFrame:
-    """The feature rows that boosted trees accept.
-
-    Without wrong examples there is nothing to tell apart, and all rows of the
-    generators with right ones are accepted; without right ones, none is.
-    """
-    right, wrong = different.agg(F.sum("right_ones"), F.sum("wrong_ones")).first()
-    if not right or not wrong:
-        proven = F.sum("right_ones").over(Window.partitionBy("generator"))
-        return different.withColumn("proven", proven).where("proven > 0").select(*FEATURES)
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(different.coalesce(1))
-    clear = rows.select("features", F.lit(1.0).alias("label"), F.col("right_ones").alias("weight")).unionByName(
-        rows.select("features", F.lit(0.0).alias("label"), F.col("wrong_ones").alias("weight"))
+def _fit(spark: SparkSession, precision: float, examples: int = 6_000) -> tuple[Callable[[DataFrame], DataFrame], float]:
+    """A function that adds a ``score`` to candidates, and the score from which on they are right often enough."""
+    made = [(i, *example) for i, example in enumerate(make_examples(examples))]
+    texts = spark.createDataFrame(made, "example long, text string, at long, to long, right_one boolean").coalesce(1)
+    spans = _described(find_spans(texts, "example", "text", "[0-9]", {k: PATTERNS[k] for k in PROPOSES}))
+    truth = texts.select(F.col("example").alias("id"), F.col("at").alias("start"), F.col("to").alias("end"), F.col("right_one").cast("double").alias("label"))
+    # Features take few values each, so the examples come down to a small table of different ones.
+    known = stage_table(
+        spans.where("generator is not null").join(truth, ["id", "start", "end"])
+        .groupBy((F.col("id") % 2).alias("held_out"), "label", *FEATURES).agg(F.count("*").cast("double").alias("weight")).coalesce(1),
+        "number-examples",
     )
-    trees = GBTClassifier(weightCol="weight", maxIter=10, maxDepth=4, stepSize=0.5, minInstancesPerNode=1, checkpointInterval=-1, seed=0)
-    model = trees.fit(clear.where("weight > 0").coalesce(1))
-    scored = model.transform(rows).withColumn("score", vector_to_array("probability")[1])
-    best_first = Window.partitionBy("generator").orderBy(F.desc("score"))
-    share = F.try_divide(F.sum("right_ones").over(best_first), F.sum(F.col("right_ones") + F.col("wrong_ones")).over(best_first))
-    threshold = F.min(F.when(F.col("share") >= precision, F.col("score"))).over(Window.partitionBy("generator"))
-    return scored.withColumn("share", share).withColumn("threshold", threshold).where("score >= threshold").select(*FEATURES)
+    assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    trees = GBTClassifier(weightCol="weight", maxIter=12, maxDepth=5, stepSize=0.4, minInstancesPerNode=1, checkpointInterval=-1, seed=0)
+    model = trees.fit(assemble.transform(known.where("held_out = 0")))
+
+    def judge(candidates: DataFrame) -> DataFrame:
+        return model.transform(assemble.transform(candidates)).withColumn("score", vector_to_array("probability")[1])
+
+    held_out = judge(known.where("held_out = 1")).select("score", "label", "weight").collect()
+    threshold, right, all_of = 1.0, 0.0, 0.0  # of the scores that are more likely right than wrong
+    for score, same in groupby(sorted(held_out, reverse=True), key=lambda r: r.score):
+        for r in same:
+            right, all_of = right + r.label * r.weight, all_of + r.weight
+        if score >= 0.5 and right >= precision * all_of:
+            threshold = score
+    return judge, threshold
