@@ -40,7 +40,7 @@ def count_words(docs: DataFrame, text_col: str, pattern: str = WORD) -> DataFram
         for batch in batches:
             for text in batch["text"]:
                 found.update(runs.findall(text.as_py() or ""))
-                if len(found) > 500_000:
+                if len(found) > 200_000:
                     yield counted()
                     found.clear()
         yield counted()
