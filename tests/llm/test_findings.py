@@ -197,20 +197,33 @@ def test_mix_meets_its_targets(spark, targets):
     """The second mix needs the rarest language about eight times."""
     rows = made_up_corpus(1500)
     docs = spark.createDataFrame([*rows, (9999, None, None, None)], "doc_id long, text string, tongue string, grade int")
-    mixed = mix_domains(docs, docs.where("doc_id < 700"), "doc_id", "text", "tongue", targets).collect()
+    mixed = mix_domains(docs, docs.where("doc_id < 700"), "doc_id", "text", "tongue", targets, least_rate=1.0).collect()
     assert len(mixed) == len(rows) + 1
     total = {t: sum(r.tokens * r.copies for r in mixed if r.tongue == t) for t in targets}
     assert all(abs(total[t] / sum(total.values()) - share) < 0.03 for t, share in targets.items())
     assert min(r.copies for r in mixed) >= 1
 
 
+def test_a_common_language_is_thinned(spark):
+    """Nine tenths of the text are in one language that is to have a tenth of the mix."""
+    rows = [(i, " ".join([f"{'an' if i % 10 else 'be'}{j}" for j in range(i % 7, i % 7 + 30)]), "an" if i % 10 else "be", "mine") for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, tongue string, tokens string")
+    targets = {"an": 0.1, "be": 0.9}
+    mixed = mix_domains(docs, docs.where("doc_id < 700"), "doc_id", "text", "tongue", targets).collect()
+    assert 0.9 < sum(r.copies for r in mixed) / len(rows) < 1.1
+    total = {t: sum(r.tokens * r.copies for r in mixed if r.tongue == t) for t in targets}
+    for t, share in targets.items():
+        assert abs(total[t] / sum(total.values()) - share) < 0.03 and abs(mixed[0].reached[t] - share) < 0.02
+    assert {r.tokens for r in mixed} == {30}  # a column of that name is replaced
+
+
 def test_clean_texts_stay_beside_an_unwanted_domain(spark):
     """A tenth of the clean texts is labelled unwanted by mistake, so all of them look a little unwanted."""
     rows = made_up_corpus(1500)
     docs = spark.createDataFrame(rows, "doc_id long, text string, tongue string, grade int")
     labelled = docs.where("doc_id < 700").selectExpr("doc_id", "if(grade = 0 or doc_id % 10 = 0, 'bad', tongue) as tongue")
     targets = {"an": 0.5, "be": 0.3, "ce": 0.2, "bad": 0.0}
-    mixed = mix_domains(docs, labelled, "doc_id", "text", "tongue", targets).collect()
+    mixed = mix_domains(docs, labelled, "doc_id", "text", "tongue", targets, least_rate=1.0).collect()
     clean = [r for r in mixed if r.domains["bad"] <= 0.5]
     assert np.mean([r.domains["bad"] for r in clean]) > 0.02
     assert min(r.copies for r in clean) >= 1
@@ -223,5 +236,8 @@ def test_without_labels_or_rows(spark):
     none = docs.where("false").selectExpr("doc_id", "1 as grade", "'an' as domain")
     assert grade_documents(docs, none, "doc_id", "text", "grade").count() == 2
     assert mix_domains(docs, none, "doc_id", "text", "domain", {"an": 1.0}).count() == 2
+    some = docs.selectExpr("doc_id", "1 as grade", "'an' as domain")
+    assert grade_documents(docs.where("false"), some, "doc_id", "text", "grade").count() == 0
+    assert mix_domains(docs.where("false"), some, "doc_id", "text", "domain", {"an": 1.0}).count() == 0
     assert find_credentials(docs.where("false"), "doc_id", "text").count() == 0
     assert find_personal_data(docs.where("false"), "doc_id", "text").count() == 0
