@@ -39,8 +39,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the languages get their shares of the tokens."""
-    mixed = mixing.mix_domains(docs, queries.labelled_domains(spark, sf_dir), "doc_id", "text", "domain", queries.MIX)
+    """Repeat documents so that the languages get their shares of the tokens; only unwanted ones are left out."""
+    domains = queries.labelled_domains(spark, sf_dir)
+    mixed = mixing.mix_domains(docs, domains, "doc_id", "text", "domain", queries.MIX, least_rate=1.0)
     copies = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
     return mixed.select(*docs.columns, copies.alias("_copy")).select(docs.columns)
 
