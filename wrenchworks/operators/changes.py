@@ -16,7 +16,7 @@ So each feed is a couple of per-key aggregations and joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wrenchworks.functions.columns import annual_salary, ceil_div, stock_value
@@ -64,21 +64,37 @@ def apply_stock_changes(parts: DataFrame, changes: DataFrame) -> DataFrame:
     parts are ignored. Parts without changes keep quantity and price, with
     total_price = price x quantity.
     """
-    ch = changes.dropDuplicates(["change_id"]).join(parts.select("part_id"), "part_id", "left_semi")
     has_q = F.col("quantity").isNotNull()
     has_p = F.col("purchase_price").isNotNull()
-    last = ch.groupBy("part_id").agg(
-        F.max(F.when(has_q, change_order())).alias("_qord"),
-        F.max_by("quantity", F.when(has_q, change_order())).alias("_q"),
-        F.max_by("purchase_price", F.when(has_p, change_order())).alias("_p"),
+    # First by part and day, so that a part with very many changes is spread over many tasks.
+    same_day = Window.partitionBy("part_id", "_day")
+    last_count = F.max(F.when(has_q, change_order())).over(same_day)
+    daily = (
+        changes.dropDuplicates(["change_id"])
+        .where("part_id is not null")
+        .withColumn("_day", F.to_date("changed_at"))
+        .withColumn("_qord", last_count)
+        .groupBy("part_id", "_day")
+        .agg(
+            F.max("_qord").alias("_qord"),
+            F.max_by("quantity", F.when(has_q, change_order())).alias("_q"),
+            F.max(F.when(has_p, F.struct("changed_at", "change_id", "purchase_price"))).alias("_priced"),
+            F.count_if(F.col("_qord").isNull() | (change_order() >= F.col("_qord"))).alias("_hits"),
+        )
     )
-    since = (
-        ch.join(last.select("part_id", "_qord"), "part_id")
-        .where(F.col("_qord").isNull() | (change_order() >= F.col("_qord")))
+    # Changes count from the last day on which a quantity was set.
+    last_day = F.max(F.when(F.col("_qord").isNotNull(), F.col("_day"))).over(Window.partitionBy("part_id"))
+    last = (
+        daily.withColumn("_since", last_day)
         .groupBy("part_id")
-        .agg(F.count(F.lit(1)).alias("_hits"))
+        .agg(
+            F.max("_qord").alias("_qord"),
+            F.max_by("_q", "_qord").alias("_q"),
+            F.max("_priced")["purchase_price"].alias("_p"),
+            F.sum(F.when(F.col("_since").isNull() | (F.col("_day") >= F.col("_since")), F.col("_hits"))).alias("_hits"),
+        )
     )
-    out = parts.join(last, "part_id", "left").join(since, "part_id", "left")
+    out = parts.join(last, "part_id", "left")
     base = F.when(F.col("_qord").isNotNull(), F.col("_q")).otherwise(F.col("quantity"))
     quantity = F.when(F.col("_hits").isNull(), F.col("quantity")).otherwise(
         _restock_times(base, F.col("_hits"))
