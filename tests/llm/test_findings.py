@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from wrenchworks.llm.mixing import mix_domains
 from wrenchworks.llm.number_examples import make_examples
 from wrenchworks.llm.personal_data import find_personal_data
 from wrenchworks.llm.quality import grade_documents
-from wrenchworks.llm.quotations import link_quotations, parse_quotes
+from wrenchworks.llm.quotations import hash_runs, link_quotations, parse_quotes
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
@@ -165,6 +166,18 @@ def test_recurring_lines_lead_to_the_right_message(spark):
     assert answered(spark, shortened) == [None, None, 1, 2, None]
 
 
+def test_runs_of_very_long_messages_are_hashed_in_linear_steps():
+    lines = [f"line {i}" for i in range(100_000)]
+    start = time.process_time()
+    whole = set(hash_runs(lines))
+    assert time.process_time() - start < 20
+    assert len(whole) == sum(len(lines) - (1 << i) + 1 for i in range(17))
+    part = lines[777:1900]
+    assert set(hash_runs(part)) <= whole
+    backwards = hash_runs(part[::-1])
+    assert set(backwards) & whole == set(backwards[: len(part)])  # single lines only
+
+
 def test_every_recurring_message_can_be_answered(spark):
     said = [t for i in range(300) for t in ("ok", f"> ok\nanswer {i}")]
     assert answered(spark, said) == [None if i % 2 == 0 else i for i in range(600)]

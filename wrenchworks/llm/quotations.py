@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from struct import pack
 
 import pyarrow as pa
 import xxhash
@@ -39,6 +40,17 @@ def hash_lines(*levels: list[str]) -> int:
     return xxhash.xxh64_intdigest("\n\n".join("\n".join(x) for x in levels)) - (1 << 63)
 
 
+def hash_runs(passage: list[str]) -> list[int]:
+    """Different hashes of all runs of 1, 2, 4, 8... lines; a run's hash is made from those of its halves."""
+    runs, size = [hash_lines([x]) for x in passage], 1
+    found = dict.fromkeys(runs)
+    while 2 * size <= len(passage):
+        runs = [xxhash.xxh64_intdigest(pack("<qq", *halves)) - (1 << 63) for halves in zip(runs, runs[size:])]
+        found.update(dict.fromkeys(runs))
+        size *= 2
+    return list(found)
+
+
 def hash_passages(lines: list[tuple[int, str]]) -> dict[str, list[int]]:
     """Hashes under which a message is found (``said``) and under which it looks for the one it answers (``quoted``).
 
@@ -50,8 +62,7 @@ def hash_passages(lines: list[tuple[int, str]]) -> dict[str, list[int]]:
     found = {}
     for name, passage, inner in (("said", own, first), ("quoted", first, second)):
         found[name] = [hash_lines(passage)] * bool(passage) + [hash_lines(passage, inner)] * bool(passage and inner)
-        sizes = [1 << i for i in range(len(passage).bit_length())]
-        found[f"{name}_runs"] = list(dict.fromkeys(hash_lines(passage[i : i + n]) for n in sizes for i in range(len(passage) - n + 1)))
+        found[f"{name}_runs"] = hash_runs(passage)
         found[f"{name}_lines"] = list(dict.fromkeys(hash_lines([x]) for x in passage))
     return found
 
