@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import os
 import random
+from decimal import Decimal as D
 
 import pyarrow.parquet as pq
 
 from workshop_samples import data_dir, normalized_rows
 from wrenchworks import jobs
+from wrenchworks.streaming.deltas import merge_deltas, read_latest, write_delta
 from wrenchworks.streaming.jobs import stream_invoice_totals, stream_last_service, stream_part_usage_stock
 
 
@@ -35,6 +37,15 @@ class Arrivals:
             pq.write_table(self.pieces[i], os.path.join(self.folder, f"part-{i:03d}.parquet"))
 
 
+def spoil(folder):
+    """Replace every Parquet file below ``folder`` by text made up for the test, which no reader accepts."""
+    for at, _, files in os.walk(folder):
+        for name in files:
+            if name.endswith(".parquet"):
+                with open(os.path.join(at, name), "w") as f:
+                    f.write("not a table")
+
+
 def test_stock_stream_survives_restart_and_late_rows(spark, scratch):
     base = data_dir("sf0.001")
     usage = Arrivals(scratch, "part_usage", 4, 1)
@@ -81,9 +92,46 @@ def test_invoice_stream_totals_invoices_whose_visit_comes_later(spark, scratch):
     pays.arrive(0)
     visits.arrive(0, 1)
     stream_invoice_totals(spark, base, work, payments_source=pay_src, records_source=rec_src).collect()
+    # What came in earlier is not read again.
+    spoil(pay_src)
+    spoil(rec_src)
     visits.arrive(1)
     got = stream_invoice_totals(spark, base, work, payments_source=pay_src, records_source=rec_src)
     want = jobs.compute_invoice_total(spark, base).join(
         spark.read.parquet(os.path.join(base, "payments.parquet")).select("payment_id", "record_id"), "payment_id"
     ).select("payment_id", "record_id", "total_amount")
     assert normalized_rows(got.collect()) == normalized_rows(want.collect())
+
+
+def test_invoice_stream_on_hand_worked_rows(spark, scratch):
+    """Made-up invoices: 1 before its visit, 2 after it, 3 without a visit, 4 for an unknown one, 5 for a visit without costs."""
+    folder = os.path.join(scratch, "few-invoices")
+    visits = "record_id long, service_cost decimal(10,2), material_cost decimal(10,2)"
+
+    def arrive(name, rows, schema):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+    arrive("payments", [(1, 10), (3, None), (4, 99)], "payment_id long, record_id long")
+    arrive("service_records", [(20, D(100), D(50)), (30, None, D(5)), (None, D(1), D(1))], visits)
+    first = stream_invoice_totals(spark, folder, f"{folder}/work")
+    assert sorted(map(tuple, first.select("payment_id", "total_amount").collect())) == [(1, None), (3, None), (4, None)]
+    arrive("payments", [(2, 20), (5, 30)], "payment_id long, record_id long")
+    arrive("service_records", [(10, D(10), D(0))], visits)
+    got = {r.payment_id: r.total_amount for r in stream_invoice_totals(spark, folder, f"{folder}/work").collect()}
+    assert {k: v and float(v) for k, v in got.items()} == {1: 11.8, 2: 177.0, 3: None, 4: None, 5: None}
+
+
+def test_merged_deltas_spare_readers_the_earlier_ones(spark, scratch):
+    root, schema = os.path.join(scratch, "deltas"), "key long, value long"
+    as_type = spark.createDataFrame([], schema).schema
+
+    def batch(batch_id, rows):
+        write_delta(spark.createDataFrame(rows, schema), root, batch_id)
+        merge_deltas(spark, root, "key", as_type, batch_id, every=3)
+
+    for i in range(3):
+        batch(i, [(0, i), (i + 1, i)])
+    spoil(root)
+    batch(3, [(1, 30), (7, 30)])
+    got = sorted(map(tuple, read_latest(spark, root, "key", as_type).collect()))
+    assert got == [(0, 2), (1, 30), (2, 1), (3, 2), (7, 30)]

@@ -125,15 +125,17 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` that hold a ``_SUCCESS`` marker, in order of their names."""
+    jvm = spark.sparkContext._jvm
+    markers = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    fs = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(str(s.getPath().getParent().toString()) for s in fs.globStatus(markers) or [])
+
+
 def finished_attempt(spark: SparkSession, path: str) -> str | None:
     """The first ``path/attempt=*`` folder holding a ``_SUCCESS`` marker, if any."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/attempt=*/_SUCCESS")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern)
-    if not found:
-        return None
-    return sorted(str(s.getPath().getParent().toString()) for s in found)[0]
+    return next(iter(finished_folders(spark, f"{path}/attempt=*")), None)
 
 
 # Property of a catalog entry that names the folder of raw tables it was made from.

@@ -13,14 +13,16 @@ replayed after a stop changes nothing.
   are rather than by a part's history.
 * ``stream_last_service``: a streaming max aggregation per vehicle whose state
   lives in the checkpoint; late visits simply update the max.
-* ``stream_invoice_totals``: invoices and visits arrive on one unioned stream;
-  each batch totals its new invoices and re-totals stored invoices whose visit
-  just arrived.
+* ``stream_invoice_totals``: a join of two streams. Its state keeps each side's
+  rows by visit, so a batch looks up the partners of its new rows only and
+  never reads earlier invoices or visits again.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ from wrenchworks.plans.publishing import tables_written
 from wrenchworks.schema import LOT_SIZE, PART_USAGE, PAYMENTS, SERVICE_RECORDS
 from wrenchworks.session import new_run_dir
 from wrenchworks.sources.tables import is_dir, path_exists, read_table, table_path, write_table
-from wrenchworks.streaming.deltas import read_all, read_latest, write_delta
+from wrenchworks.streaming.deltas import merge_deltas, read_all, read_latest, write_delta
 
 
 def table_stream(spark: SparkSession, source: str, name: str, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -56,12 +58,36 @@ def table_stream(spark: SparkSession, source: str, name: str, schema: StructType
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source)
 
 
-def _run(stream: DataFrame, work_dir: str, handler, available_now: bool = True, timeout_s: int | None = None):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", f"{work_dir}/_checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
-    query.awaitTermination(timeout_s)
-    return query
+# Keep the state of streams on disk, and save only what a batch changed.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside use ``STATE_CONF``; the session gets its own settings back."""
+    before = {k: spark.conf.get(k, None) for k in STATE_CONF}
+    for k, v in STATE_CONF.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def _run(stream: DataFrame, work_dir: str, handler, output_mode: str = "append") -> None:
+    """Take all available data through ``handler``, from where the last run with this folder stopped."""
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+    writer = writer.option("checkpointLocation", f"{work_dir}/_checkpoint").trigger(availableNow=True)
+    with _state_on_disk(stream.sparkSession):
+        query = writer.start()
+        query.awaitTermination()
 
 
 # ---- stock -------------------------------------------------------------------
@@ -136,6 +162,7 @@ def part_usage_stock_handler(parts: DataFrame, work_dir: str, range_width: int =
             (F.col("_used0") + F.col("used")).alias("used"),
         )
         write_delta(new_states, state_root, batch_id)
+        merge_deltas(spark, state_root, ["part_id", "seq_range"], STATE_SCHEMA, batch_id)
 
     return handle
 
@@ -191,7 +218,9 @@ LAST_SERVICE_SCHEMA = StructType().add("vehicle_id", "long").add("last_delivery"
 
 def last_service_handler(work_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_delta(batch.select("vehicle_id", "last_delivery"), f"{work_dir}/last_service", batch_id)
+        root = f"{work_dir}/last_service"
+        write_delta(batch.select("vehicle_id", "last_delivery"), root, batch_id)
+        merge_deltas(batch.sparkSession, root, "vehicle_id", LAST_SERVICE_SCHEMA, batch_id)
 
     return handle
 
@@ -221,46 +250,29 @@ def stream_last_service(
         .groupBy("vehicle_id")
         .agg(F.max("delivery_date").alias("last_delivery"))
     )
-    writer = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(last_service_handler(work_dir))
-        .option("checkpointLocation", f"{work_dir}/_checkpoint")
-        .trigger(availableNow=True)
-    )
-    writer.start().awaitTermination()
+    _run(latest, work_dir, last_service_handler(work_dir), "update")
     written = _write_current(spark, base_dir, work_dir, "vehicles", current_last_service(spark, vehicles, work_dir))
     return written.select("vehicle_id", "prev_service")
 
 
 # ---- invoice totals ---------------------------------------------------------------
 
-EVENT_SCHEMA = (
-    StructType()
-    .add("kind", "string")
-    .add("payment_id", "long")
-    .add("record_id", "long")
-    .add("service_cost", "decimal(10,2)")
-    .add("material_cost", "decimal(10,2)")
-)
-PAY_LINK_SCHEMA = StructType().add("payment_id", "long").add("record_id", "long")
-COST_SCHEMA = StructType().add("record_id", "long").add("service_cost", "decimal(10,2)").add("material_cost", "decimal(10,2)")
 TOTAL_SCHEMA = StructType().add("payment_id", "long").add("record_id", "long").add("total_amount", "decimal(10,2)")
 
 
+def total_changes(pays: DataFrame, visits: DataFrame) -> DataFrame:
+    """The stream of invoice totals: every invoice on arrival without a total, and again when its visit is there too."""
+    arrived = pays.select("payment_id", "record_id", F.lit(None).cast("decimal(10,2)").alias("total_amount"), F.lit(False).alias("met"))
+    costs = visits.where(F.col("record_id").isNotNull()).select("record_id", invoice_total().alias("total_amount"))
+    met = pays.where(F.col("record_id").isNotNull()).select("payment_id", "record_id").join(costs, "record_id")
+    return arrived.unionByName(met.withColumn("met", F.lit(True)))
+
+
 def invoice_totals_handler(work_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new_pays = batch.where(F.col("kind") == "payment").select("payment_id", "record_id")
-        new_costs = batch.where(F.col("kind") == "record").select("record_id", "service_cost", "material_cost")
-        write_delta(new_pays, f"{work_dir}/payments", batch_id)
-        write_delta(new_costs, f"{work_dir}/records", batch_id)
-        pays = read_latest(spark, f"{work_dir}/payments", "payment_id", PAY_LINK_SCHEMA)
-        costs = read_latest(spark, f"{work_dir}/records", "record_id", COST_SCHEMA)
-        reopened = pays.join(new_costs.select("record_id"), "record_id", "left_semi")
-        affected = new_pays.unionByName(reopened.select("payment_id", "record_id")).dropDuplicates(["payment_id"])
-        totals = affected.join(costs, "record_id", "left").select(
-            "payment_id", "record_id", invoice_total().alias("total_amount")
-        )
+        # An invoice that arrives with or after its visit has both rows in one batch.
+        last = F.max_by(F.struct("record_id", "total_amount"), F.struct("met", "record_id", "total_amount"))
+        totals = batch.groupBy("payment_id").agg(last.alias("_t")).select("payment_id", "_t.*")
         write_delta(totals, f"{work_dir}/totals", batch_id)
 
     return handle
@@ -276,22 +288,13 @@ def stream_invoice_totals(
 ) -> DataFrame:
     """Maintain every invoice's taxed total from the streams of invoices and visits.
 
-    An invoice whose visit arrives later is re-totalled when the visit arrives.
+    An invoice whose visit arrives later gets its total when the visit arrives,
+    however late, so the join keeps all invoices and visits as its state, on
+    disk (``STATE_CONF``). The state is spread over as many
+    partitions as the session has shuffle partitions when the stream first starts.
     """
     work_dir = work_dir or new_run_dir(spark, "stream_invoice_totals")
-    pays = table_stream(spark, payments_source or base_dir, "payments", PAYMENTS.schema, max_files).select(
-        F.lit("payment").alias("kind"),
-        "payment_id",
-        "record_id",
-        F.lit(None).cast("decimal(10,2)").alias("service_cost"),
-        F.lit(None).cast("decimal(10,2)").alias("material_cost"),
-    )
-    visits = table_stream(spark, records_source or base_dir, "service_records", SERVICE_RECORDS.schema, max_files).select(
-        F.lit("record").alias("kind"),
-        F.lit(None).cast("long").alias("payment_id"),
-        "record_id",
-        "service_cost",
-        "material_cost",
-    )
-    _run(pays.unionByName(visits), work_dir, invoice_totals_handler(work_dir))
+    pays = table_stream(spark, payments_source or base_dir, "payments", PAYMENTS.schema, max_files)
+    visits = table_stream(spark, records_source or base_dir, "service_records", SERVICE_RECORDS.schema, max_files)
+    _run(total_changes(pays, visits), work_dir, invoice_totals_handler(work_dir))
     return read_latest(spark, f"{work_dir}/totals", "payment_id", TOTAL_SCHEMA)
