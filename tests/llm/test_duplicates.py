@@ -129,13 +129,35 @@ def test_winnowing_keeps_a_hash_of_every_long_shared_passage():
     assert (winnow("a" * 300) & np.uint64(0xFFFFFFFF)).tolist() == list(range(WINDOW - 1, 300 - GRAM + 1))
 
 
-def test_edits_come_from_the_next_document(spark):
+def test_winnowing_matches_a_search_of_every_window():
+    rng = random.Random(4)
+    for length in (GRAM, GRAM + 5, GRAM + WINDOW - 1, 200, 700):
+        text = "".join(rng.choices("ab", k=length))  # few letters, so that grams repeat
+        # A text of one gram has that gram's hash as its fingerprint.
+        hashes = [int(winnow(text[p : p + GRAM])[0]) >> 32 for p in range(length - GRAM + 1)]
+        windows = [range(s, min(s + WINDOW, len(hashes))) for s in range(max(1, len(hashes) - WINDOW + 1))]
+        selected = sorted({min(w, key=lambda p: (hashes[p], -p)) for w in windows})
+        assert winnow(text).tolist() == [hashes[p] << 32 | p for p in selected]
+
+
+@pytest.mark.parametrize("range_bytes", [300, 16 << 20])
+def test_edits_come_from_the_next_document(spark, range_bytes):
     texts = [t or "" for t in made_up_texts(50)]
-    rows = {r.doc_id: r for r in compare_with_edits(documents(spark, texts).repartition(7), "doc_id", "text").collect()}
+    docs = documents(spark, texts).repartition(7)
+    rows = {r.doc_id: r for r in compare_with_edits(docs, "doc_id", "text", range_bytes).collect()}
     assert len(rows) == len(texts)
     for i, text in enumerate(texts):
         following, cut = texts[(i + 1) % len(texts)], len(text) // 4
         edited = text[: len(text) - cut] + following[:cut]
         assert rows[i].n_chars == len(text)
         assert rows[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        assert rows[i].near_edited == likeness(winnow(text), winnow(edited))
         assert rows[i].near_next == likeness(winnow(text), winnow(following))
+
+
+@pytest.mark.parametrize("range_bytes", [20, 16 << 20])
+def test_fingerprints_of_rows_with_null_and_repeated_ids(spark, range_bytes):
+    rows = [(None, "b" * 40), (None, "a" * 30), (5, "c" * 50), (5, "c" * 50), (5, "d" * 9), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = compare_with_edits(docs, "doc_id", "text", range_bytes).collect()
+    assert sorted((r.doc_id or 0, r.n_chars) for r in got) == [(0, 30), (0, 40), (5, 9), (5, 50), (5, 50), (7, 0)]

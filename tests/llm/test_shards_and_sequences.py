@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from wrenchworks.llm.numbering import number_rows
 from wrenchworks.llm.packing import OpenBins, load_encoder, pack_documents
 from wrenchworks.llm.sharding import shard_by_bytes
+from wrenchworks.llm.staging import MOST_PARTS, parts_for
 
 ODD = ["", None, "a  b", " \n x \t", "é 中文 🎉\r\n b", "it's <|endoftext|> x", "x" * 5000, "one two " * 3000]
 
@@ -33,6 +34,19 @@ def test_shards_hold_every_row_in_even_gapless_shards(spark, texts):
         assert max(sizes) - min(sizes) <= 2 * max(r["size"] for r in rows)
 
 
+@pytest.mark.parametrize("part_bytes", [3000, 32 << 20])
+def test_slots_follow_on_from_part_to_part(spark, part_bytes):
+    texts = [f"text {i} " * (i % 30) for i in range(800)]
+    rows = shard_by_bytes(documents(spark, texts), "doc_id", "text", shards=3, part_bytes=part_bytes).collect()
+    for shard in range(3):
+        slots = sorted(r.slot for r in rows if r.shard == shard)
+        assert slots == list(range(len(slots)))
+
+
+def test_parts_grow_only_beyond_the_most_parts():
+    assert [parts_for(n, 10) for n in (0, 9, 100, 10 * MOST_PARTS, 10**15)] == [1, 1, 10, MOST_PARTS, MOST_PARTS]
+
+
 def test_copies_share_a_shard_unless_too_many(spark):
     texts = [f"text number {i // 2}" for i in range(2000)]
     rows = shard_by_bytes(documents(spark, texts), "doc_id", "text", shards=4).collect()
@@ -73,6 +87,16 @@ def test_packing_round_trip(spark):
     assert len(by_sequence) <= 1.02 * sum(r.length for r in rows) / 256 + 1
 
 
+def test_packing_rows_with_null_and_repeated_ids(spark):
+    texts = [f"made up {i} " * 20 for i in range(200)] + ["the same row " * 9] * 30
+    docs = spark.createDataFrame([(None if i % 2 else 3, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = pack_documents(docs, "doc_id", "text", capacity=512, group_bytes=5000).collect()
+    encode = load_encoder(os.environ["TOKENIZER_DIR"])
+    assert sorted(bytes(r.ids) for r in rows) == sorted(bytes(encode(t)) + bytes(4) for t in texts)
+    ends = sorted((r.sequence_id, r.offset, r.offset + r.length) for r in rows)
+    assert all(b[1] == (a[2] if a[0] == b[0] else 0) for a, b in zip(ends, ends[1:]))
+
+
 def test_packing_an_empty_table(spark):
     assert pack_documents(documents(spark, []), "doc_id", "text").count() == 0
 

@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wrenchworks.llm.staging import parts_for
+
 # The split pattern that belongs to the rank file.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -38,16 +40,17 @@ def pack_documents(
     its document before it), ``length``, ``ids`` (little-endian unsigned
     32-bit), ``sequence_id`` and ``offset``.
 
-    Pieces are dealt at random to groups of about ``group_bytes`` of text, and
-    each group is packed by itself, which leaves at most a few part-filled
-    sequences per group of thousands. Repeated rows are packed as often as
-    they occur. Other columns of ``docs`` are not read.
+    Pieces are dealt at random to groups of about ``group_bytes`` of text
+    (larger ones where a table would have over 50,000), and each group is
+    packed by itself, which leaves at most a few part-filled sequences per
+    group of thousands. A task holds one row batch and the list of open
+    sequences, whatever the group's size. Rows without an id are packed like
+    others, and repeated rows as often as they occur. Other columns of ``docs`` are not read.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     text = F.coalesce(F.col(text_col), F.lit(""))
     id_type = docs.schema[id_col].dataType.simpleString()
     n_bytes = docs.agg(F.coalesce(F.sum(F.octet_length(text).cast("long") + 1), F.lit(0))).first()[0]
-    groups = max(1, round(n_bytes / group_bytes))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = load_encoder(folder)
@@ -76,7 +79,7 @@ def pack_documents(
     columns = f"id {id_type}, piece int, start long, length long, ids binary"
     pieces = docs.select(F.col(id_col).alias("id"), text.alias("text")).mapInArrow(cut, columns)
     return (
-        pieces.repartition(groups, "id", "piece")
+        pieces.repartition(parts_for(n_bytes, group_bytes), "id", "piece", "ids")
         .sortWithinPartitions(F.desc("length"), "id", "piece")
         .mapInArrow(place, f"{columns}, sequence_id long, offset long")
         .withColumnRenamed("id", id_col)

@@ -10,11 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wrenchworks.llm.staging import stage_table
+from wrenchworks.llm.staging import parts_for, stage_table
 
 # Low bits of a sort key that order the copies of one text; the high bits come from the text.
 COPY_BITS = 24
 
+# Least number of keys probed in a round; more parts take four each.
 PROBES = 1 << 14
 
 
@@ -31,6 +32,9 @@ def shard_by_bytes(
     split. ``tolerance`` is the error, as a share of a shard, at which probing
     stops.
 
+    Inside a shard, rows are put in order in parts of about ``part_bytes``,
+    each in a task of its own; parts grow where a table would have over 50,000.
+
     A null text has size 1. Rows equal in text and id stay together. An empty
     table gives an empty result. Other columns of ``docs`` are not read.
     """
@@ -44,7 +48,7 @@ def shard_by_bytes(
     )
     keys = stage_table(rows.select("_key", "size"), "shard-keys")
     total = keys.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    per_shard = max(1, -(-total // (shards * part_bytes)))
+    per_shard = -(-parts_for(total, part_bytes) // shards)
     splitters = find_splitters(keys, shards * per_shard, total, tolerance * total / shards)
 
     _, in_part = _histogram(keys, splitters)
@@ -60,7 +64,7 @@ def shard_by_bytes(
     in_order = Window.partitionBy("_part").orderBy("_key", id_col)
     return (
         rows.withColumn("_part", part_of("_key"))
-        .repartition(shards * per_shard, "_part")
+        .repartitionById(shards * per_shard, "_part")
         .withColumn("_place", F.row_number().over(in_order))
         .join(F.broadcast(offsets), "_part")  # one row per part
         .select(
@@ -84,7 +88,7 @@ def find_splitters(keys: DataFrame, parts: int, total: int, enough: float) -> np
     unit = dict.fromkeys(open_, 1 << COPY_BITS)
     found = {}
     while open_:
-        each = max(2, PROBES // len(open_))
+        each = max(4, PROBES // len(open_))
         probes = {}
         for i, (lo, _, hi, _) in open_.items():
             step = max(unit[i], -(-(hi - lo) // each))

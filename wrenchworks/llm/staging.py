@@ -8,6 +8,14 @@ from pyspark.sql import DataFrame
 
 from wrenchworks.session import checkpoint_dir
 
+# Most parts that a table is cut into: 100 TB give 50,000 parts of 2 GB.
+MOST_PARTS = 50_000
+
+
+def parts_for(n_bytes: int, part_bytes: int) -> int:
+    """How many parts a table is cut into: of ``part_bytes`` each, or larger ones where that would make too many."""
+    return min(MOST_PARTS, max(1, round(n_bytes / part_bytes)))
+
 
 def stage_table(df: DataFrame, name: str, folders: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wrenchworks.llm.staging import parts_for
+
 # Characters per hashed piece of text (gram), a power of two.
 GRAM = 16
 
@@ -65,7 +67,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return 2 * len(np.intersect1d(a, b, assume_unique=True)) / (len(a) + len(b)) if len(a) + len(b) else 1.0
 
 
-def compare_with_edits(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def compare_with_edits(docs: DataFrame, id_col: str, text_col: str, range_bytes: int = 16 << 20) -> DataFrame:
     """Fingerprint every text and an edited version whose last quarter comes from the next document.
 
     The edited text replaces the last quarter of the characters with as many
@@ -77,17 +79,16 @@ def compare_with_edits(docs: DataFrame, id_col: str, text_col: str) -> DataFrame
 
     Ids are whole numbers; a null id comes first, and rows with equal ids are
     ordered by text. A null text counts as empty. Documents are dealt to
-    ranges of ids, as many as the session has shuffle partitions, and the first
-    document of a range also goes to the range before it.
+    ranges of ids with about ``range_bytes`` of text (more where a table would
+    have over 50,000 ranges), and the first document of a range also goes to
+    the range before it.
     """
-    spark = docs.sparkSession
     rows = docs.select(
         F.col(id_col).alias("id"),
         F.coalesce(F.col(id_col), F.lit(-(1 << 63))).cast("long").alias("order"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    heads = range_heads(rows.select("order"), ranges)
+    heads = range_heads(rows, range_bytes)
 
     @F.pandas_udf("own int, also int")
     def place(order: pd.Series) -> pd.DataFrame:
@@ -125,7 +126,7 @@ def compare_with_edits(docs: DataFrame, id_col: str, text_col: str) -> DataFrame
         rows.withColumn("at", place("order"))
         .select("id", "order", "text", F.explode(places).alias("to"))
         .select("to.part", "to.guest", "order", "id", "text")
-        .repartition(ranges, "part")
+        .repartitionById(max(1, len(heads)), "part")
         .sortWithinPartitions("part", "guest", "order", "text")
         .mapInArrow(
             fingerprints,
@@ -136,14 +137,19 @@ def compare_with_edits(docs: DataFrame, id_col: str, text_col: str) -> DataFrame
     )
 
 
-def range_heads(ids: DataFrame, ranges: int) -> np.ndarray:
-    """The first id of each of about ``ranges`` ranges that hold about as many rows each."""
-    shares = [i / ranges for i in range(ranges)]
-    least = ids.agg(F.min("order")).first()[0]
+def range_heads(rows: DataFrame, range_bytes: int) -> np.ndarray:
+    """The first id of each range of about ``range_bytes`` of text, by a sample of about 100 ids per range.
+
+    The sample only decides how even the ranges are; every row belongs to one of them.
+    """
+    least, n, n_bytes = rows.agg(F.min("order"), F.count("*"), F.sum(F.octet_length("text").cast("long"))).first()
     if least is None:
         return np.empty(0, np.int64)
-    middle = ids.agg(F.percentile_approx("order", shares, 20 * ranges)).first()[0]
-    return np.unique(np.array([least, *middle], np.int64))
+    ranges = parts_for(n_bytes, range_bytes)
+    if ranges == 1:
+        return np.array([least], np.int64)
+    some = np.sort(rows.select("order").sample(min(1.0, 100 * ranges / n), seed=0).toArrow()["order"].to_numpy())
+    return np.unique(np.append(some[np.arange(1, ranges) * len(some) // ranges], least)) if len(some) else np.array([least])
 
 
 def _compared(doc, text: str, own: np.ndarray, next_text: str, following: np.ndarray) -> dict:
