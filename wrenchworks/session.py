@@ -72,8 +72,9 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Uses the folder already set on the context, else ``spark.checkpoint.dir``;
-    only when neither is set does it choose one under the output root.
+    Uses the folder already set on the context, else ``spark.checkpoint.dir``.
+    When neither is set, a local session gets one under the output root; on a
+    cluster that is an error, as the output root may be a folder of one machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -83,6 +84,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
         configured = f"{output_root(spark)}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
