@@ -16,7 +16,7 @@ from wrenchworks.functions.columns import yearly_pay
 from wrenchworks.operators import hierarchy, histories, rules, stock
 from wrenchworks.plans import queries as q
 from wrenchworks.plans import reports as r
-from wrenchworks.plans import trends
+from wrenchworks.plans import parts, trends
 from wrenchworks.sources.tables import Workshop, load_workshop
 
 # Jobs that write snapshots, re-exported so every job is reachable from here.
@@ -45,7 +45,15 @@ from wrenchworks.plans.maintenance import (
     remove_and_renumber_staff,
     renumber_vehicle_keys,
 )
-from wrenchworks.plans.updates import append_service_records, append_vehicles, close_open_visits, update_tables
+from wrenchworks.plans.updates import (
+    append_service_records,
+    append_vehicles,
+    close_open_visits,
+    load_new_arrivals,
+    merge_duplicate_vehicles,
+    update_tables,
+    visit_facts,
+)
 from wrenchworks.streaming.jobs import (
     stream_invoice_totals,
     stream_last_service,
@@ -291,6 +299,23 @@ def team_revenue_per_employee(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.team_revenue_per_employee(_db(spark, base_dir, *names))
 
 
+def vehicle_cost_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.vehicle_cost_outliers(_db(spark, base_dir, "vehicles", "service_records"))
+
+
+def part_reorder_forecast(spark: SparkSession, base_dir: str, as_of: dt.date = trends.AS_OF) -> DataFrame:
+    return parts.part_reorder_forecast(_db(spark, base_dir, "spare_parts", "part_usage", "service_records"), as_of)
+
+
+def part_service_life(spark: SparkSession, base_dir: str, as_of: dt.date = trends.AS_OF) -> DataFrame:
+    return parts.part_service_life(_db(spark, base_dir, "part_usage", "service_records"), as_of)
+
+
+def monthly_profit(spark: SparkSession, base_dir: str) -> DataFrame:
+    names = ("payments", "service_records", "part_usage", "spare_parts", "part_stock_changes", "employees", "employee_pay_changes")
+    return parts.monthly_profit(_db(spark, base_dir, *names))
+
+
 # ---- derivation rules over whole tables ---------------------------------------
 
 

@@ -1,4 +1,4 @@
-"""What was valid when: employees' pay and team over time, and the price of a part on the day it was used."""
+"""What was valid when: employees' pay and team over time, the payroll, and the price of a part on the day it was used."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wrenchworks.operators.ranges import ROWS_PER_RANGE, carry_last
+from wrenchworks.schema import HOURS_PER_YEAR
 
 
 def employee_history(employees: DataFrame, pay_changes: DataFrame, team_changes: DataFrame) -> DataFrame:
@@ -95,3 +96,19 @@ def team_members_by_month(employees: DataFrame, team_changes: DataFrame) -> Data
     )
     moved = first.unionByName(moves).withColumn("left", F.lag("to.team_id").over(by_time)).select("month", F.inline(steps))
     return moved.where("team_id is not null").groupBy("team_id", "month").agg(F.sum("by").alias("change"))
+
+
+def payroll_by_month(employees: DataFrame, pay_changes: DataFrame) -> DataFrame:
+    """By how much the monthly payroll at the end of each month differs from that of the month before.
+
+    Returns month and change; month is NULL for the payroll before any change
+    of pay. Only an employee's last change in a month counts, and a NULL pay
+    adds nothing.
+    """
+    latest = F.max_by(F.coalesce("hourly_pay", F.lit(0)), F.struct("changed_at", "change_id")).alias("pay")
+    changed = pay_changes.join(employees.select("emp_id"), "emp_id", "left_semi").groupBy("emp_id", F.trunc("changed_at", "month").alias("month")).agg(latest)
+    first = employees.select("emp_id", F.lit(None).cast("date").alias("month"), F.coalesce("hourly_pay", F.lit(0)).alias("pay"))
+    before = F.lag("pay", 1, 0).over(Window.partitionBy("emp_id").orderBy(F.asc_nulls_first("month")))
+    hours = F.lit(HOURS_PER_YEAR // 12)
+    steps = first.unionByName(changed).select("month", ((F.col("pay") - before) * hours).alias("change"))
+    return steps.groupBy("month").agg(F.sum("change").cast("decimal(20,2)").alias("change"))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wrenchworks.functions.columns import is_pending, month_start, normalized, sum_to, taxed_cost
+from wrenchworks.functions.columns import is_pending, month_start, normalized, sum_to, taxed_cost, visit_cost
 from wrenchworks.operators.histories import team_members_by_month
+from wrenchworks.operators.ranges import ROWS_PER_RANGE, number_rows
 from wrenchworks.plans.reports import invoiced
+from wrenchworks.session import cut_lineage
 from wrenchworks.sources.tables import Workshop
 
 # The day after the last one in the books, from which ages and intervals are counted.
@@ -170,3 +172,78 @@ def team_revenue_per_employee(db: Workshop) -> DataFrame:
         .where("asked")
         .select("team_id", "month", "invoiced", "members", per_employee.alias("per_employee"))
     )
+
+
+def vehicle_cost_outliers(db: Workshop, spread: float = 3.0, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Vehicles whose visit cost per 1,000 km is far above that of their model.
+
+    That is more than ``spread`` times the distance between the quartiles above
+    the upper one. Quartiles are exact: rates are numbered in one order of
+    models and rates, and those at the places of the quartiles are picked, so a
+    model with very many vehicles is never sorted in one task.
+    """
+    costs = db.service_records.groupBy("vehicle_id").agg(F.sum(visit_cost()).alias("cost"))
+    driven = db.vehicles.where("model is not null and kms_driven > 0")
+    rate = F.col("cost").cast("double") * 1000 / F.col("kms_driven").cast("double")
+    rates = driven.join(costs.where("cost is not null"), "vehicle_id").select(
+        "vehicle_id", normalized("model").alias("model"), rate.alias("cost_per_1000_km")
+    )
+    placed = cut_lineage(number_rows(rates, ["model", "cost_per_1000_km", "vehicle_id"], "place", rows_per_range))
+    models = placed.groupBy("model").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+
+    def at(share: float) -> Column:
+        """The rate at a share of the way through a model's vehicles, between two of them in proportion."""
+        exact = share * (F.col("n") - 1)
+        below = F.floor(exact)
+        low, high = (F.max(F.when(F.col("place") - F.col("first") == p, F.col("cost_per_1000_km"))) for p in (below, F.ceil(exact)))
+        return low + (high - low) * F.max(exact - below)
+
+    quartiles = placed.join(models, "model").groupBy("model").agg(at(0.25).alias("q1"), at(0.5).alias("model_median"), at(0.75).alias("q3"))
+    limits = quartiles.select("model", "model_median", (F.col("q3") + spread * (F.col("q3") - F.col("q1"))).alias("model_limit"))
+    return (
+        placed.join(limits, "model")
+        .where("cost_per_1000_km > model_limit")
+        .select("vehicle_id", "model", "cost_per_1000_km", "model_median", "model_limit")
+    )
+
+
+def visit_facts(db: Workshop) -> DataFrame:
+    """One row per visit with its vehicle's model, cost, teams, parts and invoices, so that sums over it count no visit twice.
+
+    ``teams`` and ``parts`` are lists in ascending order, empty if there are
+    none. All invoices of a visit have the same total, so they are only counted.
+    """
+    uses = (
+        db.part_usage.where("record_id is not null")
+        .groupBy("record_id", "part_id")
+        .agg(F.sum("quantity").alias("quantity"), F.collect_set("team_id").alias("teams"))
+        .groupBy("record_id")
+        .agg(
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("teams")))).alias("teams"),
+            F.array_sort(F.collect_list(F.when(F.col("part_id").isNotNull(), F.struct("part_id", "quantity")))).alias("parts"),
+        )
+    )
+    invoices = db.payments.groupBy("record_id").agg(F.count("*").alias("invoices"), F.count_if(is_pending()).alias("_pending"))
+    models = db.vehicles.select("vehicle_id", "model")
+
+    def total(number: str) -> Column:
+        return F.when(F.col(number) > 0, taxed_cost() * F.col(number)).cast("decimal(20,2)")
+
+    return (
+        db.service_records.join(models, "vehicle_id", "left")
+        .join(uses, "record_id", "left")
+        .join(invoices, "record_id", "left")
+        .select(
+            "record_id",
+            "date",
+            "vehicle_id",
+            "customer_id",
+            "model",
+            visit_cost().alias("cost"),
+            F.coalesce("teams", F.array().cast("array<bigint>")).alias("teams"),
+            F.coalesce("parts", F.array().cast("array<struct<part_id:bigint,quantity:bigint>>")).alias("parts"),
+            F.coalesce("invoices", F.lit(0)).alias("invoices"),
+            total("invoices").alias("invoiced"),
+            total("_pending").alias("pending"),
+        )
+    )

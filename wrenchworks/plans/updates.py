@@ -12,15 +12,24 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wrenchworks.functions.columns import is_pending, padded_time
+from wrenchworks.functions.columns import folded, is_pending, padded_time
 from wrenchworks.operators import integrity as chk
 from wrenchworks.operators.integrity import union_all
-from wrenchworks.operators.rules import derive_annual_salary, derive_stock_value, refresh_last_service, stamp_odometer
+from wrenchworks.operators.links import least_linked
+from wrenchworks.operators.rules import (
+    compute_invoice_total,
+    derive_annual_salary,
+    derive_stock_value,
+    refresh_last_service,
+    stamp_odometer,
+)
+from wrenchworks.operators.stock import consume_stock
 from wrenchworks.operators.updates import Update, update_rows
 from wrenchworks.plans.ingest import quarantine, run_folder
 from wrenchworks.plans.publishing import tables_written
+from wrenchworks.plans import trends
 from wrenchworks.schema import TABLES, TableSpec
-from wrenchworks.sources.tables import load_workshop, write_table
+from wrenchworks.sources.tables import Workshop, load_workshop, write_table
 
 SINCE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 AS_OF = dt.date(2025, 1, 1)
@@ -63,18 +72,12 @@ def append_vehicles(spark: SparkSession, base_dir: str, year: int = 2018, out_di
     return decisions.select("vehicle_id", "accepted")
 
 
-def append_service_records(
-    spark: SparkSession, base_dir: str, since: dt.datetime = SINCE, out_dir: str | None = None
-) -> DataFrame:
-    """Append the visits that arrived from ``since`` on to the stored ones, and refresh their vehicles.
+def _append_visits(db: Workshop, since: dt.datetime, run_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Append the visits loaded from ``since`` on and refresh their vehicles.
 
-    New visits get their odometer reading from the vehicle. A vehicle with an
-    accepted visit gets the latest delivery date over its stored and accepted
-    visits, so a late record never moves the date back. Returns vehicle_id,
-    new_visits and prev_service for every vehicle.
+    Returns the stored visits, the judged new ones and the written vehicles.
     """
     spec = TABLES["service_records"]
-    db = load_workshop(spark, base_dir, (spec.name, "vehicles", "workshop_customers"))
     stored, batch = split(db.service_records, F.col("loaded_at") >= F.lit(since))
     judged = chk.flag_rows(
         stamp_odometer(batch, db.vehicles),
@@ -83,16 +86,153 @@ def append_service_records(
         {"vehicle_id": db.vehicles, "customer_id": db.workshop_customers},
         stored=stored,
     ).withColumn("time", F.when(F.size("_reasons") == 0, padded_time("time")).otherwise(F.col("time")))
+    decisions = append_batch(stored, judged, spec, run_dir)
+    vehicles = write_table(refresh_last_service(db.vehicles, decisions.where("accepted"), stored), f"{run_dir}/vehicles")
+    return stored, decisions, vehicles
+
+
+def append_service_records(
+    spark: SparkSession, base_dir: str, since: dt.datetime = SINCE, out_dir: str | None = None
+) -> DataFrame:
+    """Append the visits that arrived from ``since`` on to the stored ones, and refresh their vehicles.
+
+    New visits get their odometer reading from the vehicle. A vehicle with an
+    accepted visit gets the latest delivery date over its stored and accepted
+    visits, so a late record never moves the date back. Returns vehicle_id,
+    new_visits and prev_service for every vehicle.
+    """
+    db = load_workshop(spark, base_dir, ("service_records", "vehicles", "workshop_customers"))
     run_dir = run_folder(spark, "append_service_records", out_dir)
-    accepted = append_batch(stored, judged, spec, run_dir).where("accepted")
-    vehicles = write_table(refresh_last_service(db.vehicles, accepted, stored), f"{run_dir}/vehicles")
-    tables_written(spark, base_dir, run_dir, [spec.name, "vehicles"])
-    added = accepted.groupBy("vehicle_id").agg(F.count("*").alias("new_visits"))
+    _, decisions, vehicles = _append_visits(db, since, run_dir)
+    tables_written(spark, base_dir, run_dir, ["service_records", "vehicles"])
+    added = decisions.where("accepted").groupBy("vehicle_id").agg(F.count("*").alias("new_visits"))
     return vehicles.join(added, "vehicle_id", "left").select(
         "vehicle_id", F.coalesce("new_visits", F.lit(0)).alias("new_visits"), "prev_service"
     )
 
 
+def _append_invoices(db: Workshop, visits: DataFrame, since: dt.datetime, run_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Append the invoices loaded from ``since`` on, with totals from their visit; returns stored and judged ones."""
+    spec = TABLES["payments"]
+    stored, batch = split(db.payments, F.col("loaded_at") >= F.lit(since))
+    judged = chk.flag_rows(
+        compute_invoice_total(batch, visits).withColumn("payment_status", F.upper("payment_status")),
+        spec,
+        chk.ALL_RULES,
+        {"customer_id": db.workshop_customers, "vehicle_id": db.vehicles, "record_id": visits},
+        required=spec.required,
+        stored=stored,
+    )
+    return stored, append_batch(stored, judged, spec, run_dir)
+
+
+def _append_usages(db: Workshop, visits: DataFrame, since: dt.datetime, run_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Append the part usages loaded from ``since`` on and take them from stock; returns stored and judged ones.
+
+    A usage that is stored already is refused, so that it isn't taken from stock twice.
+    """
+    spec = TABLES["part_usage"]
+    stored, batch = split(db.part_usage, F.col("loaded_at") >= F.lit(since))
+    parents = {"record_id": visits, "vehicle_id": db.vehicles, "team_id": db.teams, "part_id": db.spare_parts}
+    known = stored.select("usage_seq").distinct().withColumn("_known", F.lit(True))
+    again = F.when(F.col("_known"), F.array(F.lit(f"{chk.UNIQUE}:usage_seq"))).otherwise(F.array())
+    judged = (
+        chk.flag_rows(batch, spec, (chk.FOREIGN_KEY,), parents)
+        .join(known, "usage_seq", "left")
+        .withColumn("_reasons", F.concat("_reasons", again))
+        .select(*spec.columns, "_reasons")
+    )
+    decisions = append_batch(stored, judged, spec, run_dir)
+    write_table(consume_stock(db.spare_parts, decisions.where("accepted")).drop("lots"), f"{run_dir}/spare_parts")
+    return stored, decisions
+
+
+def load_new_arrivals(spark: SparkSession, base_dir: str, since: dt.datetime = SINCE, out_dir: str | None = None) -> DataFrame:
+    """Add the visits, invoices and part usages that arrived from ``since`` on, and bring all that follows from them up to date.
+
+    Visits come first, since an invoice or a usage may name one that arrived
+    with it; if that visit is refused, so are they. Then vehicles get their last
+    service date and parts their stock, and the reports on all five tables are
+    published once. Refused rows go to quarantine with their reasons. Returns
+    per table the rows stored before, added, rejected and updated.
+    """
+    names = ("service_records", "payments", "part_usage", "vehicles", "spare_parts")
+    db = load_workshop(spark, base_dir, (*names, "workshop_customers", "teams"))
+    run_dir = run_folder(spark, "load_new_arrivals", out_dir)
+    stored_visits, new_visits, _ = _append_visits(db, since, run_dir)
+    spec = TABLES["service_records"]
+    visits = stored_visits.unionByName(new_visits.where("accepted").select(*spec.columns))
+    stored_invoices, new_invoices = _append_invoices(db, visits, since, run_dir)
+    stored_usages, new_usages = _append_usages(db, visits, since, run_dir)
+    tables_written(spark, base_dir, run_dir, names)
+
+    none = F.lit(0).cast("long")
+
+    def appended(name: str, stored: DataFrame, judged: DataFrame) -> DataFrame:
+        rows = stored.select(F.lit(None).cast("boolean").alias("accepted")).unionByName(judged.select("accepted"))
+        return rows.agg(
+            F.count_if(F.col("accepted").isNull()).alias("stored"),
+            F.count_if("accepted").alias("added"),
+            F.count_if(~F.col("accepted")).alias("rejected"),
+        ).select(F.lit(name).alias("table_name"), "*", none.alias("updated"))
+
+    def updated(name: str, judged: DataFrame) -> DataFrame:
+        key = TABLES[name].key
+        touched = judged.where("accepted").select(key).distinct().withColumn("_touched", F.lit(True))
+        rows = db[name].select(key).join(touched, key, "left").agg(F.count("*").alias("stored"), F.count_if("_touched").alias("updated"))
+        return rows.select(F.lit(name).alias("table_name"), "stored", none.alias("added"), none.alias("rejected"), "updated")
+
+    return union_all(
+        [
+            appended("service_records", stored_visits, new_visits),
+            appended("payments", stored_invoices, new_invoices),
+            appended("part_usage", stored_usages, new_usages),
+            updated("vehicles", new_visits),
+            updated("spare_parts", new_usages),
+        ]
+    )
+
+
+def same_vehicles(vehicles: DataFrame) -> DataFrame:
+    """The vehicle_ids that are a vehicle registered before, with the least id of that vehicle as ``kept_id``.
+
+    Rows with the same registration or chassis number, case and accents aside,
+    are one vehicle, also through a third row. Blank numbers say nothing.
+    """
+    links = []
+    for column in TABLES["vehicles"].unique_text:
+        numbered = vehicles.where(F.col(column).rlike(r"(?U)\S")).select("vehicle_id", folded(column).alias("number"))
+        shared = numbered.groupBy("number").agg(F.min("vehicle_id").alias("first"), F.max("vehicle_id").alias("_last"))
+        links.append(numbered.join(shared.where("first != _last"), "number").select("vehicle_id", "first"))
+    merged = least_linked(union_all(links), "vehicle_id", "first").where("id != least")
+    return merged.select(F.col("id").alias("vehicle_id"), F.col("least").alias("kept_id"))
+
+
+def merge_duplicate_vehicles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge vehicles that were registered more than once into the one with the least id.
+
+    That one keeps its own values. Visits, invoices and part usages of the
+    others become its own; nothing else in them changes and no row is dropped.
+    Writes all four tables. Run again over them, it finds nothing to merge.
+    Returns vehicle_id and kept_id for every removed vehicle, and how many
+    visits, invoices and usages named it.
+    """
+    moved = {"service_records": "visits", "payments": "invoices", "part_usage": "usages"}
+    db = load_workshop(spark, base_dir, ("vehicles", *moved))
+    run_dir = run_folder(spark, "merge_duplicate_vehicles", out_dir)
+    merged = write_table(same_vehicles(db.vehicles), f"{run_dir}/_decisions/vehicles")
+    write_table(db.vehicles.join(merged, "vehicle_id", "left_anti").select(*db.vehicles.columns), f"{run_dir}/vehicles")
+    for name in moved:
+        rows = db[name].join(merged, "vehicle_id", "left").withColumn("vehicle_id", F.coalesce("kept_id", "vehicle_id"))
+        write_table(rows.select(*db[name].columns), f"{run_dir}/{name}")
+    tables_written(spark, base_dir, run_dir, ["vehicles", *moved])
+    named = union_all(db[name].select("vehicle_id", F.lit(name).alias("_in")) for name in moved)
+    counts = named.groupBy("vehicle_id").agg(*(F.count_if(F.col("_in") == name).alias(c) for name, c in moved.items()))
+    return merged.join(counts, "vehicle_id", "left").select(
+        "vehicle_id", "kept_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in moved.values())
+    )
+
+
 def close_open_visits(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Hand over every vehicle still in the shop on ``as_of``, and take its pending invoices as paid.
 
@@ -124,6 +264,15 @@ def close_open_visits(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF
     )
 
 
+def visit_facts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the wide table of visits and register it as ``visit_facts`` for analysts; returns its rows."""
+    db = load_workshop(spark, base_dir, ("service_records", "vehicles", "part_usage", "payments"))
+    run_dir = run_folder(spark, "visit_facts", out_dir)
+    facts = write_table(trends.visit_facts(db), f"{run_dir}/visit_facts")
+    tables_written(spark, base_dir, run_dir, ["visit_facts"])
+    return facts
+
+
 # A stock count, a price rise for old stock, and a pay rise for a team.
 UPDATES = (
     Update("spare_parts", "part_id = 13", {"quantity": "50"}),
