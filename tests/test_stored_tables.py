@@ -133,3 +133,67 @@ def test_updates_follow_the_rules_and_are_logged(spark, folder, scratch):
         (3, "spare_parts", 3, "purchase_price", "1.05", "1.16"),
     }
     assert {r.part_id: r.total_price for r in spark.read.parquet(f"{out}/spare_parts").collect()} == {1: D("195.80"), 2: None, 3: None}
+
+
+def test_arrivals_follow_the_visit_they_name(spark, folder, scratch):
+    day = dt.date(2024, 5, 1)
+    base = folder(
+        workshop_customers=[{"customer_id": 1}],
+        teams=[{"team_id": 1}],
+        vehicles=[vehicle(1, 2015, kms_driven=D("9.0")), vehicle(2, 2015, prev_service=dt.date(2020, 1, 1))],
+        spare_parts=[{"part_id": 1, "quantity": 12, "purchase_price": D("2.00")}, {"part_id": 2, "quantity": 5, "purchase_price": D("1.00")}],
+        service_records=[
+            {"record_id": 1, "vehicle_id": 1, "service_cost": D("10.00"), "material_cost": D("0.00"), "delivery_date": dt.date(2023, 1, 1), "loaded_at": OLD},
+            {"record_id": 2, "vehicle_id": 1, "service_cost": D("100.00"), "material_cost": D("50.00"), "delivery_date": day, "loaded_at": NEW},
+            {"record_id": 3, "vehicle_id": 2, "time": "30:00:00", "loaded_at": NEW},
+        ],
+        payments=[
+            {"payment_id": 1, "record_id": 1, "invoice_id": "A", "payment_status": "LATE", "loaded_at": OLD},
+            {"payment_id": 2, "record_id": 2, "invoice_id": "B", "payment_status": "pending", "loaded_at": NEW},
+            {"payment_id": 3, "record_id": 3, "invoice_id": "C", "loaded_at": NEW},  # its visit is refused
+            {"payment_id": 1, "record_id": 1, "invoice_id": "D", "loaded_at": NEW},  # stored already
+        ],
+        part_usage=[
+            {"usage_seq": 1, "record_id": 1, "part_id": 1, "quantity": 4, "loaded_at": OLD},
+            {"usage_seq": 2, "record_id": 2, "part_id": 1, "quantity": 3, "loaded_at": NEW},
+            {"usage_seq": 3, "record_id": 3, "part_id": 2, "quantity": 3, "loaded_at": NEW},
+            {"usage_seq": 1, "record_id": 1, "part_id": 1, "quantity": 4, "loaded_at": NEW},
+        ],
+    )
+    out = tempfile.mkdtemp(dir=scratch)
+    assert {tuple(r) for r in jobs.load_new_arrivals(spark, base, out_dir=out).collect()} == {
+        ("service_records", 1, 1, 1, 0), ("payments", 1, 1, 2, 0), ("part_usage", 1, 1, 2, 0), ("vehicles", 2, 0, 0, 1), ("spare_parts", 2, 0, 0, 1)
+    }
+    written = {n: spark.read.parquet(f"{out}/{n}").collect() for n in ("payments", "part_usage", "vehicles", "spare_parts")}
+    assert {(r.payment_id, r.payment_status, r.total_amount) for r in written["payments"]} == {(1, "LATE", None), (2, "PENDING", D("177.00"))}
+    assert {r.usage_seq for r in written["part_usage"]} == {1, 2}
+    assert {r.vehicle_id: r.prev_service for r in written["vehicles"]} == {1: day, 2: dt.date(2020, 1, 1)}
+    assert {(r.part_id, r.quantity, r.total_price) for r in written["spare_parts"]} == {(1, 109, D("218.00")), (2, 5, D("5.00"))}
+    refused = {(r.table_name, r.row_key, r.rule) for n in ("payments", "part_usage") for r in spark.read.parquet(f"{out}/_quarantine/{n}").collect()}
+    assert refused == {
+        ("payments", 3, "foreign_key:record_id"), ("payments", 1, "unique:payment_id"),
+        ("part_usage", 3, "foreign_key:record_id"), ("part_usage", 1, "unique:usage_seq"),
+    }
+
+
+def test_vehicles_registered_twice_become_one(spark, folder, scratch):
+    rows = [
+        vehicle(4, 2015, reg_no="AB-1", vin="x"),
+        vehicle(2, 2016, reg_no="áb-1", vin="Y"),
+        vehicle(9, 2017, reg_no="CD-2", vin="y"),
+        vehicle(5, 2017, reg_no=" AB-1", vin="  "),
+        vehicle(6, 2017, reg_no=None, vin="  "),
+    ]
+    given = {
+        "vehicles": rows,
+        "service_records": [{"record_id": 1, "vehicle_id": 9}, {"record_id": 2, "vehicle_id": 2}, {"record_id": 3}],
+        "payments": [{"payment_id": 1, "vehicle_id": 9}, {"payment_id": 2, "vehicle_id": 9}, {"payment_id": 3, "vehicle_id": 77}],
+        "part_usage": [{"usage_seq": 1, "vehicle_id": 4}, {"usage_seq": 2, "vehicle_id": 6}],
+    }
+    out = tempfile.mkdtemp(dir=scratch)
+    assert {tuple(r) for r in jobs.merge_duplicate_vehicles(spark, folder(**given), out_dir=out).collect()} == {(4, 2, 0, 0, 1), (9, 2, 1, 2, 0)}
+    written = {n: [r.asDict() for r in spark.read.parquet(f"{out}/{n}").collect()] for n in given}
+    assert {r["vehicle_id"]: r["reg_no"] for r in written["vehicles"]} == {2: "áb-1", 5: " AB-1", 6: None}
+    named = [sorted(((r[k], r["vehicle_id"]) for r in written[n]), key=str) for n, k in (("service_records", "record_id"), ("payments", "payment_id"), ("part_usage", "usage_seq"))]
+    assert named == [[(1, 2), (2, 2), (3, None)], [(1, 2), (2, 2), (3, 77)], [(1, 2), (2, 6)]]
+    assert jobs.merge_duplicate_vehicles(spark, folder(**written)).collect() == []
