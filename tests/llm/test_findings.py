@@ -16,6 +16,7 @@ from wrenchworks.llm.number_examples import make_examples
 from wrenchworks.llm.personal_data import find_personal_data
 from wrenchworks.llm.quality import grade_documents
 from wrenchworks.llm.quotations import hash_runs, link_quotations, parse_quotes
+from wrenchworks.llm.terms import telling_features
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
@@ -254,3 +255,18 @@ def test_without_labels_or_rows(spark):
     assert mix_domains(docs.where("false"), some, "doc_id", "text", "domain", {"an": 1.0}).count() == 0
     assert find_credentials(docs.where("false"), "doc_id", "text").count() == 0
     assert find_personal_data(docs.where("false"), "doc_id", "text").count() == 0
+
+
+def test_only_features_that_tell_labels_apart_are_learned(spark):
+    rng = np.random.default_rng(4)
+    labels = rng.integers(0, 3, 400)
+    texts = [sorted({int(x) for x in rng.integers(0, 40, 6)} | ({100 + int(k)} if rng.random() < 0.7 else set())) for k in labels]
+    want = set()
+    for feature in range(110):
+        has = np.array([feature in t for t in texts])
+        for k in range(3):
+            share, overall = (labels == k).mean(), has.sum()
+            if overall >= 5 and abs((has & (labels == k)).sum() - overall * share) > 5 * (overall * share * (1 - share)) ** 0.5:
+                want.add(feature)
+    sample = spark.createDataFrame([(int(k), t) for k, t in zip(labels, texts)], "label int, found array<int>")
+    assert want == {100, 101, 102} == set(np.flatnonzero(telling_features(sample)).tolist())

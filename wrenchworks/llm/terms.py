@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wrenchworks.llm.staging import stage_table
+
 FEATURES = 1 << 20
 
 
@@ -33,8 +35,9 @@ def labelled_features(
 ) -> tuple[list[np.ndarray], np.ndarray]:
     """Features and labels of at most ``rows`` labelled documents, chosen by a hash of their id.
 
-    The choice and the labels travel as one small table; only features of the
-    chosen texts reach the driver.
+    The choice and the labels travel as one small table. Features are counted
+    in Spark, and only those that tell labels apart reach the driver, so that
+    very long texts need no more memory there.
     """
     chosen = (
         labels.select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("label"))
@@ -46,27 +49,43 @@ def labelled_features(
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             found = [text_features(t.as_py()).astype(np.int32) for t in b["text"]]
-            yield pa.RecordBatch.from_arrays([b["label"], pa.array(found, pa.list_(pa.int32()))], ["label", "found"])
+            yield pa.RecordBatch.from_arrays([b["place"], b["label"], pa.array(found, pa.list_(pa.int32()))], ["place", "label", "found"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    sample = texts.select("label", "text").mapInArrow(describe, "label int, found array<int>").toArrow()
-    return [np.asarray(x.values, np.int64) for x in sample["found"]], sample["label"].to_numpy()
+    schema = "place long, label int, found array<int>"
+    sample = stage_table(texts.select(F.xxhash64("id").alias("place"), "label", "text").mapInArrow(describe, schema), "labelled-features")
+    telling = telling_features(sample)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            found = [x[telling[x]] for x in (np.asarray(x.values) for x in b["found"])]
+            yield pa.RecordBatch.from_arrays([b["place"], b["label"], pa.array(found, pa.list_(pa.int32()))], ["place", "label", "found"])
 
+    # In one order, so that the same labels always give the same model.
+    picked = sample.mapInArrow(pick, schema).toArrow().sort_by([("place", "ascending"), ("label", "ascending")])
+    return [np.asarray(x.values, np.int64) for x in picked["found"]], picked["label"].to_numpy()
 
-def telling_features(texts: list[np.ndarray], labels: np.ndarray, deviations: float = 5.0) -> np.ndarray:
+
+def telling_features(sample: DataFrame, deviations: float = 5.0) -> np.ndarray:
     """Which features are in markedly more or fewer texts of some label than chance would put there.
 
     The rest, mostly words of a single text, would only be learned by heart.
+    ``sample`` holds the ``label`` of each text and its features, ``found``.
     """
-    cells = np.concatenate([np.empty(0, np.int64), *texts])
-    overall = np.bincount(cells, minlength=FEATURES)
+    texts = dict(sample.groupBy("label").count().collect())
     telling = np.zeros(FEATURES, bool)
-    for label in np.unique(labels):
-        members = labels == label
-        share = members.mean()
-        inside = np.bincount(cells[np.repeat(members, [len(t) for t in texts])], minlength=FEATURES)
-        spread = np.sqrt(overall * share * (1 - share)) + 1e-9
-        telling |= (np.abs(inside - overall * share) > deviations * spread) & (overall >= max(5, len(texts) / 1000))
+    if not texts:
+        return telling
+    total = sum(texts.values())
+    inside = {label: F.count_if(F.col("label") == label).alias(f"inside_{label}") for label in texts}
+    counts = sample.select("label", F.explode("found").alias("feature")).groupBy("feature").agg(F.count("*").alias("overall"), *inside.values())
+    unlike = F.lit(False)
+    for label, n in texts.items():
+        expected = F.col("overall") * (n / total)
+        spread = F.sqrt(expected * (1 - n / total)) + 1e-9
+        unlike |= F.abs(F.col(f"inside_{label}") - expected) > deviations * spread
+    found = counts.where(unlike & (F.col("overall") >= max(5, total / 1000))).select("feature").toArrow()
+    telling[found["feature"].to_numpy()] = True
     return telling
 
 
@@ -83,14 +102,12 @@ def descend(
     """Fit weights (features x outputs) to texts given by their features, with AdaGrad.
 
     ``gradient`` takes the positions of a batch's texts and their scores, and
-    returns the gradient of the loss by score. Features that say
-    nothing about the labels keep weight zero.
+    returns the gradient of the loss by score. Features that are in no text
+    keep weight zero.
     """
     weights = np.zeros((FEATURES, outputs), np.float32)
     if not texts:
         return weights
-    used = telling_features(texts, labels)
-    texts = [t[used[t]] for t in texts]
     seen = np.full((FEATURES, outputs), 1e-6, np.float32)
     shuffle = np.random.default_rng(0)
     per_pass = max(1, len(texts) // batch)
