@@ -120,6 +120,23 @@ def test_hard_negatives_equal_a_plain_search(spark):
         assert len(found) == len(set(found)) and {tuple(r) for r in found} == plain_negatives(rows, 4, 2)
 
 
+def test_hard_negatives_of_large_components_have_exact_scores(spark):
+    draw = np.random.default_rng(6)
+    for size in (2**27, 2**30):
+        rows = [(i, draw.integers(-size // 8, size, 6).tolist(), int(draw.integers(0, 3))) for i in range(120)]
+        table = spark.createDataFrame([(i, [float(x) for x in v], label) for i, v, label in rows], "id long, v array<double>, label int")
+        found = mine_hard_negatives(table, "id", "v", "label", F.col("id") % 5 == 0, positives=4, negatives=2, scale=1, block=50)
+        want = plain_negatives(rows, 4, 2)
+        assert max(score for *_, score, _ in want) > 2**53 and {tuple(r) for r in found.collect()} == want
+
+
+def test_a_score_beyond_all_longs_is_the_best_positive_and_no_negative(spark):
+    rows = [(0, [3.0, 4.0], 1), (1, [1e30, 1e30], 1), (2, [4.0, 4.0], 1), (3, [2.0, 3.0], 2), (4, [1e30, 0.0], 2), (5, [-1e30, 0.0], 1)]
+    table = spark.createDataFrame(rows, "id long, v array<double>, label int")
+    found = mine_hard_negatives(table, "id", "v", "label", F.col("id") == 0, positives=2, scale=1)
+    assert [tuple(r) for r in found.collect()] == [(0, 2, 1, 3, 28, 18)]
+
+
 def test_hard_negatives_of_short_vectors_and_nothing(spark):
     rows = [(0, [2.0, 2.0], 1), (1, [2.0, 2.0, 9.0], 1), (2, [2.0], 2), (3, [], 2)]
     table = spark.createDataFrame(rows, "id long, v array<float>, label int")
