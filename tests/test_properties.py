@@ -11,10 +11,11 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from workshop_samples import make_db
 from wrenchworks.operators.changes import apply_pay_changes, apply_stock_changes
-from wrenchworks.operators.stock import chunk_transfer, consume_stock
+from wrenchworks.operators.stock import chunk_transfer, consume_stock, cut_chunks
 
 
 def stock_loop(opening, usages):
@@ -175,3 +176,16 @@ def test_stock_changes_match_sequential_loop(spark):
                 q += 100
         want[p["part_id"]] = (q, price, None if q is None or price is None else price * q)
     assert got == want
+
+
+def test_stock_of_parts_used_over_a_long_time(spark):
+    """Only the busy part is cut into chunks, and every chunk is consumed as a whole and in order."""
+    draw = random.Random(11)
+    part_of = [draw.choice([1, 1, 1, 1, 2, 3, 4]) for _ in range(20_000)]
+    used = [(part, seq, draw.choice([-5, 1, 2, 90, 150])) for seq, part in enumerate(part_of)]
+    want = {p: stock_loop(500, [q for part, _, q in used if part == p]) for p in (1, 2, 3, 4)}
+    usage = spark.createDataFrame(used, "part_id long, usage_seq long, quantity int").repartition(8)
+    parts = spark.createDataFrame([(p, 500, None) for p in want], "part_id long, quantity int, purchase_price decimal(10,2)")
+    chunks = {r.part_id: r.n for r in cut_chunks(usage, 4_000).groupBy("part_id").agg(F.countDistinct("_bucket").alias("n")).collect()}
+    assert chunks == {1: 5, 2: 1, 3: 1, 4: 1}
+    assert {r.part_id: (r.quantity, r.lots) for r in consume_stock(parts, usage, 4_000).collect()} == want

@@ -13,9 +13,9 @@ single window partition:
       lots_n = n + min(0, min_k (need_k - k))         at most one lot per usage
       stock  = q0 - S_n + 100 * lots_n
 
-  ``S_k`` and ``k`` come from a two-level prefix scan: usages are cut into
-  chunks by (part, usage_seq range), each chunk is scanned locally and the
-  chunk totals are scanned per part. ``min_k`` is then an ordinary
+  ``S_k`` and ``k`` come from a two-level prefix scan: the usages of busy
+  parts are cut into chunks by usage_seq range, each chunk is scanned locally
+  and the chunk totals are scanned per part. ``min_k`` is then an ordinary
   aggregate, so the only per-part work is a partial aggregation.
 
 * Parts with a return (negative usage) break the closed form. Written in
@@ -50,8 +50,28 @@ from wrenchworks.session import cut_lineage
 # need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Target number of usage rows per (part, usage_seq range) chunk of the prefix scan.
+# Most usage rows of a part that stay in one chunk, and target number of rows per usage_seq range of busier parts.
 ROWS_PER_CHUNK = 1_000_000
+# The chunk of parts that have only one: it comes after all ranges.
+ONLY_CHUNK = 2**31 - 1
+# Keys by which chunks are dealt to tasks. In the order of the join before it, the shuffle would be left out as
+# a repeat of the join's own, and chunks would be torn apart where the join turns into a broadcast at run time.
+CHUNK_KEYS = ("_bucket", "part_id")
+
+
+def cut_chunks(usage: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Add ``_bucket``: the chunk of its part that each usage belongs to, numbered in usage_seq order.
+
+    Only parts with more than ``rows_per_chunk`` usages are cut, by ranges of
+    usage_seq. So there are hardly more chunks than parts, however long the
+    time over which a part was used.
+    """
+    # Every busy part has over rows_per_chunk rows, so there are few of them.
+    busy = cut_lineage(usage.groupBy("part_id").count().where(F.col("count") > rows_per_chunk).select("part_id"))
+    if busy.isEmpty():
+        return usage.withColumn("_bucket", F.lit(ONLY_CHUNK))
+    cut = cut_ranges(usage, ["usage_seq"], rows_per_chunk, "_bucket").join(F.broadcast(busy.withColumn("_busy", F.lit(True))), "part_id", "left")
+    return cut.withColumn("_bucket", F.when(F.col("_busy"), F.col("_bucket")).otherwise(ONLY_CHUNK)).drop("_busy")
 
 
 def chunk_offsets(u: DataFrame, opening: DataFrame) -> DataFrame:
@@ -206,40 +226,46 @@ def chunk_transfer(need: list[int], received_max: int) -> tuple[list, list, list
 
 
 def _groups(batches, keys: list[str]):
-    """Rows sorted by ``keys``, regrouped across Arrow batches: yields one
-    pandas frame per key group, holding only the current group in memory."""
-    pending = []
+    """Rows sorted by ``keys``, regrouped across Arrow batches: yields the columns of
+    one key group as arrays, holding only the current group in memory."""
+    now, pending = None, []
+
+    def group():
+        return {c: np.concatenate([piece[c] for piece in pending]) for c in pending[0]} if len(pending) > 1 else pending[0]
+
     for pdf in batches:
         if pdf.empty:
             continue
+        columns = {c: pdf[c].to_numpy() for c in pdf.columns}
         k = pdf[keys].to_numpy()
         cut = np.flatnonzero((k[1:] != k[:-1]).any(axis=1)) + 1
         bounds = [0, *cut.tolist(), len(pdf)]
         for a, b in zip(bounds[:-1], bounds[1:]):
-            piece = pdf.iloc[a:b]
-            if pending and (pending[0][keys].iloc[0].to_numpy() != piece[keys].iloc[0].to_numpy()).any():
-                yield pd.concat(pending) if len(pending) > 1 else pending[0]
+            key = k[a].tolist()
+            if pending and key != now:
+                yield group()
                 pending = []
-            pending.append(piece)
+            now = key
+            pending.append({c: v[a:b] for c, v in columns.items()})
     if pending:
-        yield pd.concat(pending) if len(pending) > 1 else pending[0]
+        yield group()
 
 
 def _chunk_functions(batches):
     """Per (part, chunk), rows sorted by usage_seq: total usage and lot transfer function."""
     out = {c: [] for c in _CHUNK_COLUMNS}
     for g in _groups(batches, ["part_id", "_bucket"]):
-        q0 = g["q0"].iloc[0]
+        q0 = g["q0"][0]
         if pd.isna(q0):
             # Unknown stock stays unknown; the part keeps its NULL quantity.
             continue
         q0 = int(q0)
-        running = int(g["_off_s"].iloc[0]) + g["quantity"].to_numpy(dtype="int64").cumsum()
+        running = int(g["_off_s"][0]) + g["quantity"].astype("int64").cumsum()
         need = -((q0 - RESTOCK_THRESHOLD - running) // LOT_SIZE)
-        starts, lens, flats, values = chunk_transfer(need.tolist(), int(g["_off_n"].iloc[0]))
+        starts, lens, flats, values = chunk_transfer(need.tolist(), int(g["_off_n"][0]))
         for c, v in zip(
             _CHUNK_COLUMNS,
-            (int(g["part_id"].iloc[0]), int(g["_bucket"].iloc[0]), q0, int(running[-1] - int(g["_off_s"].iloc[0])),
+            (int(g["part_id"][0]), int(g["_bucket"][0]), q0, int(running[-1] - int(g["_off_s"][0])),
              starts, lens, flats, values),
         ):
             out[c].append(v)
@@ -258,8 +284,8 @@ def _compose_chunks(batches):
         for starts, flats, values in zip(g["seg_start"], g["seg_flat"], g["seg_value"]):
             idx = bisect_right(list(starts), lots) - 1
             lots = int(values[idx]) if flats[idx] else int(values[idx]) + lots - int(starts[idx])
-        out_p.append(int(g["part_id"].iloc[0]))
-        out_q.append(int(g["q0"].iloc[0]) - int(g["used"].sum()) + LOT_SIZE * lots)
+        out_p.append(int(g["part_id"][0]))
+        out_q.append(int(g["q0"][0]) - int(g["used"].sum()) + LOT_SIZE * lots)
         out_l.append(lots)
     if out_p:
         yield pd.DataFrame({"part_id": out_p, "final_q": out_q, "lots": out_l})
@@ -273,7 +299,7 @@ def _compose_chunk_states(batches):
     out = {"part_id": [], "_bucket": [], "lots": [], "used": []}
     for g in _groups(batches, ["part_id"]):
         lots, used = 0, 0
-        part = int(g["part_id"].iloc[0])
+        part = int(g["part_id"][0])
         for bucket, u, starts, flats, values in zip(
             g["_bucket"], g["used"], g["seg_start"], g["seg_flat"], g["seg_value"]
         ):
@@ -298,7 +324,7 @@ def chunk_end_states(opening: DataFrame, usage: DataFrame) -> DataFrame:
     rows = u.join(chunk_offsets(u, opening.select("part_id", "q0")), ["part_id", "_bucket"])
     functions = (
         rows.select("part_id", "_bucket", "usage_seq", "quantity", "q0", "_off_n", "_off_s")
-        .repartition("part_id", "_bucket")
+        .repartition(*CHUNK_KEYS)
         .sortWithinPartitions("part_id", "_bucket", "usage_seq", "quantity")
         .mapInPandas(_chunk_functions, _CHUNK_SCHEMA)
     )
@@ -318,7 +344,7 @@ def _chunked(rows: DataFrame) -> DataFrame:
     """
     functions = (
         rows.select("part_id", "_bucket", "usage_seq", "quantity", "q0", "_off_n", "_off_s")
-        .repartition("part_id", "_bucket")
+        .repartition(*CHUNK_KEYS)
         .sortWithinPartitions("part_id", "_bucket", "usage_seq", "quantity")
         .mapInPandas(_chunk_functions, _CHUNK_SCHEMA)
     )
@@ -340,7 +366,7 @@ def consume_stock(parts: DataFrame, usage: DataFrame, rows_per_chunk: int = ROWS
     """
     opening = parts.select("part_id", F.col("quantity").alias("q0"))
     used = usage.where(F.col("part_id").isNotNull()).select("part_id", "usage_seq", "quantity")
-    u = cut_ranges(used, ["usage_seq"], rows_per_chunk, "_bucket")
+    u = cut_chunks(used, rows_per_chunk)
     rows = u.join(chunk_offsets(u, opening), ["part_id", "_bucket"])
     closing = _closed_form(running_totals(rows.where(~F.col("has_return")))).unionByName(
         _chunked(rows.where(F.col("has_return")))
@@ -390,9 +416,9 @@ def stock_ledger(parts: DataFrame, usage: DataFrame, rows_per_chunk: int = ROWS_
     """
     opening = parts.select("part_id", F.col("quantity").alias("q0"))
     used = usage.where(F.col("part_id").isNotNull()).select("part_id", "usage_seq", "quantity")
-    u = cut_ranges(used, ["usage_seq"], rows_per_chunk, "_bucket")
+    u = cut_chunks(used, rows_per_chunk)
     last_range = u.agg(F.max("_bucket")).scalar()
-    # What the last range leads to starts no other, so with a single range nothing is summarised.
+    # What the last chunk leads to starts no other, so parts with a single chunk are not summarised.
     lots = chunk_end_states(opening, u.where(F.col("_bucket") < last_range)).select("part_id", "_bucket", "lots")
     before = Window.partitionBy("part_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     lots_before = F.coalesce(F.last("lots", ignorenulls=True).over(before), F.lit(0))
@@ -401,7 +427,7 @@ def stock_ledger(parts: DataFrame, usage: DataFrame, rows_per_chunk: int = ROWS_
     )
     return (
         u.join(starts, ["part_id", "_bucket"])
-        .repartition("part_id", "_bucket")
+        .repartition(*CHUNK_KEYS)
         .sortWithinPartitions("part_id", "_bucket", "usage_seq", "quantity")
         .mapInArrow(_replay, LEDGER_SCHEMA)
     )
